@@ -134,9 +134,7 @@ FROM (
 def month_hour_crosstab(spark: SparkSession, root: str) -> DataFrame:
     base = base_of(spark, root).where(F.col("hour").isNotNull())
     counts = base.groupBy(F.month("event_date").alias("month"), F.col("hour")).agg(F.count(F.lit(1)).cast("long").alias("n"))
-    grid = spark.range(1, 13).select(F.col("id").cast("int").alias("month")).join(
-        spark.range(0, 24).select(F.col("id").cast("int").alias("hour")), how="cross"
-    )
+    grid = spark.createDataFrame([(m, h) for m in range(1, 13) for h in range(24)], "month int, hour int")
     j = grid.join(counts, ["month", "hour"], "left")
     return j.select("month", "hour", F.coalesce("n", F.lit(0)).cast("long").alias("n"))
 
