@@ -66,3 +66,15 @@ def work_dir(spark: SparkSession, name: str) -> str:
         root = ensure_checkpoint_dir(spark)
     root = root.rstrip("/")
     return f"{root}/riskloom-work/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df, name: str):
+    """Write a DataFrame under the shared work folder and read it back.
+
+    Cuts the lineage of multi-action jobs (each later action starts from
+    storage, not from the raw scan) and survives the loss of executors.
+    """
+    spark = df.sparkSession
+    path = work_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)
