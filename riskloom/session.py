@@ -78,3 +78,26 @@ def materialize(df, name: str):
     path = work_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+_SHIPPED: set[int] = set()
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable on executors (Python UDF and grouped-map workers).
+
+    The package is zipped once per Spark context and registered with
+    ``addPyFile``, which distributes it to every executor, including ones
+    added or restarted later.
+    """
+    import shutil
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    if id(sc) in _SHIPPED:
+        return
+    pkg = Path(__file__).resolve().parent
+    staging = tempfile.mkdtemp(prefix="riskloom-lib-")
+    archive = shutil.make_archive(os.path.join(staging, "riskloom"), "zip", root_dir=pkg.parent, base_dir=pkg.name)
+    sc.addPyFile(archive)
+    _SHIPPED.add(id(sc))
