@@ -14,6 +14,7 @@ from riskloom.functions import text as T
 from riskloom.functions.recode import CRASH_RECODE_RULES, recode
 from riskloom.functions.stats import wilson_bounds
 from riskloom.operators import metrics as M
+from riskloom.operators.joins import bounded_broadcast
 from riskloom.operators.splits import chronological_split
 from riskloom.plans import sql_text as S
 from riskloom.plans.ingest import base_of
@@ -377,3 +378,104 @@ def exemplar_cases(spark: SparkSession, root: str) -> DataFrame:
     if empty:
         raise ValueError(f"confusion cells without an exemplar: {empty}")
     return out
+
+
+# Cohorts compared with each scored crash; "fine" drops the time band when the
+# crash's hour is unknown.
+COHORT_KEYS = {
+    "all": (),
+    "class": ("crash_class",),
+    "zone": ("zone",),
+    "weather": ("weather",),
+    "fine": ("crash_class", "zone", "department", "band"),
+    "fine_no_band": ("crash_class", "zone", "department"),
+}
+COHORT_FIELDS = ("crash_class", "zone", "weather", "department", "band")
+
+
+def cohort_comparison(spark: SparkSession, root: str, cutoff: str = "2024-01-01", minimum_support: int = 30) -> DataFrame:
+    """Each scored crash beside historical rates of five cohorts it belongs to.
+
+    History is aggregated once with GROUPING SETS (one shuffle, output bounded
+    by category cardinalities); every scored crash is expanded to its five
+    cohort keys and joined to that small table with null-safe equality, so a
+    null category matches the null group. Only the fine cohort masks its
+    rate below ``minimum_support``.
+    """
+    base = base_of(spark, root).select(
+        "crash_code", "event_date", "label", "zone", "weather", "department", "hour",
+        recode("crash_class", CRASH_RECODE_RULES["class"]).alias("crash_class"),
+        T.time_band("hour").alias("band"),
+    )
+    hist = base.where(F.col("event_date") < F.lit(cutoff).cast("date"))
+    agg = hist.groupingSets([list(k) for k in COHORT_KEYS.values()], *COHORT_FIELDS).agg(
+        *[F.grouping(c).alias(f"g_{c}") for c in COHORT_FIELDS],
+        F.count(F.lit(1)).alias("n"), F.sum("label").alias("positives"),
+    )
+    name = None
+    for cohort, keys in COHORT_KEYS.items():
+        cond = F.lit(True)
+        for c in COHORT_FIELDS:
+            cond = cond & (F.col(f"g_{c}") == (0 if c in keys else 1))
+        name = F.when(cond, F.lit(cohort)) if name is None else name.when(cond, F.lit(cohort))
+    agg = agg.select(name.alias("cohort_key"), *COHORT_FIELDS, "n", "positives")
+
+    scores = _scores(spark, root).where((F.col("model") == "network") & (F.col("seed") == 42)).select("crash_code", "score")
+    scored = base.where(F.col("event_date") >= F.lit(cutoff).cast("date")).join(scores, "crash_code")
+    entries = []
+    for cohort in ("all", "class", "zone", "weather", "fine"):
+        key = cohort
+        if cohort == "fine":
+            key = F.when(F.col("hour").isNull(), F.lit("fine_no_band")).otherwise(F.lit("fine"))
+        else:
+            key = F.lit(key)
+        fields = [
+            (F.col(c) if c in COHORT_KEYS[cohort] else F.lit(None).cast("string")).alias(c)
+            for c in COHORT_FIELDS
+        ]
+        if cohort == "fine":
+            fields[-1] = F.when(F.col("hour").isNotNull(), F.col("band")).alias("band")
+        entries.append(F.struct(F.lit(cohort).alias("cohort"), key.alias("cohort_key"), *fields))
+    expanded = scored.select("crash_code", "score", F.explode(F.array(*entries)).alias("e")).select(
+        "crash_code", "score", "e.*"
+    )
+    cond = expanded["cohort_key"] == agg["cohort_key"]
+    for c in COHORT_FIELDS:
+        cond = cond & expanded[c].eqNullSafe(agg[c])
+    j = expanded.join(bounded_broadcast(agg), cond, "left")
+    n = F.coalesce(agg["n"], F.lit(0)).cast("long")
+    pos = F.coalesce(agg["positives"], F.lit(0)).cast("long")
+    rate = F.when(n > 0, pos / n)
+    rate = F.when((expanded["cohort"] == "fine") & (n < minimum_support), F.lit(None).cast("double")).otherwise(rate)
+    return j.select(expanded["crash_code"], expanded["cohort"], expanded["score"], n.alias("n"), pos.alias("positives"), rate.alias("rate"))
+
+
+_CLASS_SQL = S.recode_field("crash_class", "class")
+_BAND_SQL = (
+    "CASE WHEN hour IS NULL THEN 'DESCONOCIDA' WHEN hour <= 5 THEN 'MADRUGADA' WHEN hour <= 11 THEN 'MANANA' "
+    "WHEN hour <= 17 THEN 'TARDE' ELSE 'NOCHE' END"
+)
+COHORT_COMPARISON_SQL = S.with_base(
+    """
+SELECT s.crash_code, c.cohort, s.score, count(h.crash_code)::BIGINT AS n, coalesce(sum(h.label), 0)::BIGINT AS positives,
+  CASE WHEN c.cohort = 'fine' AND count(h.crash_code) < 30 THEN NULL
+       WHEN count(h.crash_code) > 0 THEN sum(h.label) / count(h.crash_code) END AS rate
+FROM scored s
+CROSS JOIN (VALUES ('all'), ('class'), ('zone'), ('weather'), ('fine')) c(cohort)
+LEFT JOIN hist h ON CASE c.cohort
+    WHEN 'all' THEN TRUE
+    WHEN 'class' THEN h.cls IS NOT DISTINCT FROM s.cls
+    WHEN 'zone' THEN h.zone IS NOT DISTINCT FROM s.zone
+    WHEN 'weather' THEN h.weather IS NOT DISTINCT FROM s.weather
+    ELSE h.cls IS NOT DISTINCT FROM s.cls AND h.zone IS NOT DISTINCT FROM s.zone
+         AND h.department IS NOT DISTINCT FROM s.department AND (s.hour IS NULL OR h.band = s.band) END
+GROUP BY s.crash_code, c.cohort, s.score
+""",
+    f"""
+  hist AS (SELECT crash_code, label, zone, weather, department, {_CLASS_SQL} AS cls, {_BAND_SQL} AS band
+           FROM clean_crash_base WHERE event_date < DATE '2024-01-01'),
+  scored AS (SELECT b.crash_code, b.zone, b.weather, b.department, b.hour, {_CLASS_SQL.replace('crash_class', 'b.crash_class')} AS cls,
+               {_BAND_SQL.replace('hour', 'b.hour')} AS band, m.score::DOUBLE AS score
+             FROM clean_crash_base b JOIN model_scores m ON {S.key('m.crash_code')} = b.crash_code
+             WHERE m.model = 'network' AND m.seed = 42 AND b.event_date >= DATE '2024-01-01')""",
+)
