@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # White space as Python's str.strip() sees it: ASCII space and control
 # separators, NEL, and every Unicode space, line and paragraph separator.
 WS_CLASS = r"[\s\x{0B}\p{Z}\x{85}\x{1C}-\x{1F}]"
+# The same set as a plain string of characters (29 of them), derived by rule,
+# for the built-in trim and translate, which are far cheaper than a regex.
+WS_CHARS = "".join(ch for ch in map(chr, range(0x3001)) if ch.isspace())
 
 # Placeholder tokens that mean "no value" once text is stripped and upper-cased.
 NULL_TOKENS = ["", "-", "SIN INFO", "NO CORRESPONDE", "SIN CLASIFICAR"]
@@ -30,12 +33,12 @@ def _col(c) -> Column:
 
 def strip_ws(c) -> Column:
     """Remove leading and trailing white space, tabs and Unicode spaces included."""
-    return F.regexp_replace(_col(c), rf"^{WS_CLASS}+|{WS_CLASS}+$", "")
+    return F.trim(_col(c), F.lit(WS_CHARS))
 
 
 def remove_ws(c) -> Column:
     """Remove every white space character, inside the value too (business keys)."""
-    return F.regexp_replace(_col(c), rf"{WS_CLASS}+", "")
+    return F.translate(_col(c), WS_CHARS, "")
 
 
 def clean_key(c) -> Column:
