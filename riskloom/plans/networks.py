@@ -80,22 +80,17 @@ def early_stopping_curve(spark: SparkSession, root: str, config: N.NetConfig = I
     return spark.createDataFrame(rows, "epoch int, train_ap double, valid_ap double, learning_rate double, best boolean")
 
 
-def grid_search(spark: SparkSession, root: str) -> DataFrame:
-    """Every configuration of the grid with seeds 42, 314 and 2718, all advancing in the same passes.
-
-    One row per run: best epoch, epochs run, the threshold chosen on the
-    validation scores and validation metrics at that threshold.
-    """
-    trials = [N.Trial(f"{cid}/{seed}", cfg, seed) for cid, cfg in GRID.items() for seed in SEEDS]
-    matrix, _, states, history = _fit(spark, root, trials)
-    valid = matrix.where(F.col("role") == "select")
+def run_table(spark: SparkSession, matrix: DataFrame, states: dict, history: list[dict], valid_role: str = "select",
+              role_col: str = "role") -> DataFrame:
+    """One row per trial: best epoch, epochs run, threshold chosen on validation scores and validation metrics."""
+    valid = matrix.where(F.col(role_col) == valid_role)
     scored = N.score_trials(valid.withColumn("part", F.lit("valid")), {k: s.weights for k, s in states.items()})
     scored = scored.withColumnRenamed("key", "crash_code")
     t = M.choose_threshold(scored, ["trial_id"]).select("trial_id", "threshold")
     j = scored.join(F.broadcast(t), "trial_id")
     c = M.with_prf(M.confusion(j, ["trial_id", "threshold"], F.col("threshold")))
     metrics = c.join(M.ranking_metrics(j, ["trial_id"]), "trial_id").join(M.brier(j, ["trial_id"]), "trial_id")
-    ran = {}
+    ran: dict[str, int] = {}
     for h in history:
         ran[h["trial_id"]] = max(ran.get(h["trial_id"], 0), h["epoch"])
     meta = spark.createDataFrame(
@@ -105,11 +100,25 @@ def grid_search(spark: SparkSession, root: str) -> DataFrame:
         "best_epoch int, epochs_ran int, parameters int",
     )
     return meta.join(metrics, "trial_id").select(
-        "config_id", "hidden_layers", "dropout", "l2", "learning_rate", "seed", "best_epoch", "epochs_ran", "parameters",
+        "trial_id", "config_id", "hidden_layers", "dropout", "l2", "learning_rate", "seed", "best_epoch", "epochs_ran", "parameters",
         "threshold", F.col("average_precision").alias("pr_auc"), "roc_auc", "f1", "precision", "recall", "brier",
     )
 
 
+def grid_trials() -> list[N.Trial]:
+    return [N.Trial(f"{cid}/{seed}", cfg, seed) for cid, cfg in GRID.items() for seed in SEEDS]
+
+
+def grid_search(spark: SparkSession, root: str) -> DataFrame:
+    """Every configuration of the grid with seeds 42, 314 and 2718, all advancing in the same passes.
+
+    One row per run: best epoch, epochs run, the threshold chosen on the
+    validation scores and validation metrics at that threshold.
+    """
+    matrix, _, states, history = _fit(spark, root, grid_trials())
+    return run_table(spark, matrix, states, history).drop("trial_id")
+
+
 def epoch_curve(spark: SparkSession, root: str, epochs: int = 70, config: N.NetConfig = INCUMBENT) -> DataFrame:
     """A fixed number of epochs without stopping, three seeds; median and range of both curves per epoch."""
     trials = [N.Trial(f"seed_{s}", config, s) for s in SEEDS]
