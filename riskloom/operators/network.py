@@ -47,6 +47,8 @@ class NetConfig:
     batch_size: int = 64
     # First-layer blocks: ((first input, end input), (first unit, end unit)) pairs; empty means dense.
     blocks: tuple[tuple[tuple[int, int], tuple[int, int]], ...] = ()
+    # A linear first layer (no activation, no dropout): embeddings of one-hot blocks.
+    linear_first: bool = False
 
     def name(self) -> str:
         return "-".join(str(h) for h in self.hidden)
@@ -109,23 +111,19 @@ def init_weights(config: NetConfig, n_inputs: int, seed: int) -> list[np.ndarray
     return out
 
 
-def forward(x: np.ndarray, weights: Sequence[np.ndarray]) -> np.ndarray:
-    """Inference: probability of the positive class."""
+def raw_logit(x: np.ndarray, weights: Sequence[np.ndarray], linear_first: bool = False) -> np.ndarray:
+    """Output-layer pre-activation; hidden layers are ReLU except a linear first layer when asked."""
     h = x
     n_layers = len(weights) // 2
     for i in range(n_layers):
         z = h @ weights[2 * i] + weights[2 * i + 1]
-        h = np.maximum(z, 0.0) if i < n_layers - 1 else z
-    return 1.0 / (1.0 + np.exp(-h[:, 0]))
+        h = z if i == n_layers - 1 or (i == 0 and linear_first) else np.maximum(z, 0.0)
+    return h[:, 0]
 
 
-def raw_logit(x: np.ndarray, weights: Sequence[np.ndarray]) -> np.ndarray:
-    h = x
-    n_layers = len(weights) // 2
-    for i in range(n_layers):
-        z = h @ weights[2 * i] + weights[2 * i + 1]
-        h = np.maximum(z, 0.0) if i < n_layers - 1 else z
-    return h[:, 0]
+def forward(x: np.ndarray, weights: Sequence[np.ndarray], linear_first: bool = False) -> np.ndarray:
+    """Inference: probability of the positive class."""
+    return 1.0 / (1.0 + np.exp(-raw_logit(x, weights, linear_first)))
 
 
 def gradients(x: np.ndarray, y: np.ndarray, w: np.ndarray, weights: Sequence[np.ndarray], config: NetConfig,
@@ -137,7 +135,11 @@ def gradients(x: np.ndarray, y: np.ndarray, w: np.ndarray, weights: Sequence[np.
     for i in range(n_layers):
         z = h @ weights[2 * i] + weights[2 * i + 1]
         pre.append(z)
-        if i < n_layers - 1:
+        if i == 0 and config.linear_first and n_layers > 1:
+            h = z
+            drops.append(None)
+            acts.append(h)
+        elif i < n_layers - 1:
             h = np.maximum(z, 0.0)
             if config.dropout > 0:
                 keep = (rng.random(h.shape) >= config.dropout) / (1.0 - config.dropout)
@@ -158,7 +160,7 @@ def gradients(x: np.ndarray, y: np.ndarray, w: np.ndarray, weights: Sequence[np.
             d = delta @ weights[2 * i].T
             if drops[i - 1] is not None:
                 d = d * drops[i - 1]
-            delta = d * (pre[i - 1] > 0)
+            delta = d if (i - 1 == 0 and config.linear_first) else d * (pre[i - 1] > 0)
     if mask is not None:
         grads[0] = grads[0] * mask
     return grads
@@ -261,18 +263,19 @@ SCORE_SCHEMA = "trial_id string, key string, part string, label int, score doubl
 
 
 def score_trials(rows: DataFrame, weights_by_trial: dict[str, list[np.ndarray]], key: str = "crash_code",
-                 part: str = "part", logit: bool = False) -> DataFrame:
+                 part: str = "part", logit: bool = False, linear_first: dict[str, bool] | None = None) -> DataFrame:
     """(trial_id, key, part, label, score) for every row and trial, in one pass."""
     spark = rows.sparkSession
-    bc = spark.sparkContext.broadcast(weights_by_trial)
+    flags = linear_first or {}
+    bc = spark.sparkContext.broadcast({k: (w, flags.get(k, False)) for k, w in weights_by_trial.items()})
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
             if len(pdf) == 0:
                 continue
             x = _matrix(pdf)
-            for tid, weights in bc.value.items():
-                s = raw_logit(x, weights) if logit else forward(x, weights)
+            for tid, (weights, lin) in bc.value.items():
+                s = raw_logit(x, weights, lin) if logit else forward(x, weights, lin)
                 yield pd.DataFrame({"trial_id": tid, "key": pdf[key].astype(str).to_numpy(), "part": pdf[part].to_numpy(),
                                     "label": pdf["label"].to_numpy(dtype=np.int32), "score": s})
 
@@ -324,7 +327,8 @@ def train_trials(train: DataFrame, valid: DataFrame, trials: Sequence[Trial], se
         for tid, (w_, m_, v_, steps) in updates.items():
             s = states[tid]
             s.weights, s.m, s.v, s.steps = w_, m_, v_, steps
-        scored = score_trials(both, {k: states[k].weights for k in live}, key=key)
+        scored = score_trials(both, {k: states[k].weights for k in live}, key=key,
+                              linear_first={k: states[k].trial.config.linear_first for k in live})
         ap = M.ranking_metrics(scored.withColumnRenamed("key", key), ["trial_id", "part"]).collect()
         got = {(r["trial_id"], r["part"]): r["average_precision"] for r in ap}
         for tid, s in live.items():
@@ -348,7 +352,8 @@ def train_trials(train: DataFrame, valid: DataFrame, trials: Sequence[Trial], se
     return states, history
 
 
-def score_rows(rows: DataFrame, weights: list[np.ndarray], keep: Sequence[str], logit: bool = False) -> DataFrame:
+def score_rows(rows: DataFrame, weights: list[np.ndarray], keep: Sequence[str], logit: bool = False,
+               linear_first: bool = False) -> DataFrame:
     """``keep`` columns plus ``score`` from one model, as an Arrow-batched pass with broadcast weights."""
     spark = rows.sparkSession
     bc = spark.sparkContext.broadcast(weights)
@@ -359,7 +364,7 @@ def score_rows(rows: DataFrame, weights: list[np.ndarray], keep: Sequence[str],
             if len(pdf) == 0:
                 continue
             x = _matrix(pdf)
-            s = raw_logit(x, bc.value) if logit else forward(x, bc.value)
+            s = raw_logit(x, bc.value, linear_first) if logit else forward(x, bc.value, linear_first)
             if not np.all(np.isfinite(s)):
                 raise ValueError("non-finite model output")
             out = pdf[list(keep)].copy()

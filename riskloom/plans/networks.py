@@ -167,3 +167,47 @@ def multibranch_network(spark: SparkSession, root: str, seed: int = 42) -> DataF
     return _scored_later(matrix, s.weights).withColumn("best_epoch", F.lit(s.best_epoch)).withColumn(
         "parameters", F.lit(N.parameter_count(s.weights, cfg))
     )
+
+
+def embedding_width(size: int) -> int:
+    """Embedding width of a field with ``size`` levels: min(8, max(2, round(sqrt(size + 1))))."""
+    return min(8, max(2, round((size + 1) ** 0.5)))
+
+
+def embedding_config(state: FE.FeatureState, trunk: tuple[int, ...] = (64, 32)) -> N.NetConfig:
+    """A linear first layer: each numeric input scaled on its own unit, each one-hot field
+    projected to its own embedding; then the dense trunk."""
+    names = state.feature_names()
+    blocks = []
+    unit = 0
+    n_numeric = len(FE.SCALED_INPUTS) + len(FE.PASS_THROUGH)
+    for i in range(n_numeric):
+        blocks.append(((i, i + 1), (unit, unit + 1)))
+        unit += 1
+    start = n_numeric
+    for fld in FE.ONE_HOT_FIELDS:
+        size = len(state.vocabularies[fld])
+        if size == 0:
+            continue
+        width = embedding_width(size)
+        blocks.append(((start, start + size), (unit, unit + width)))
+        start += size
+        unit += width
+    if start != len(names):
+        raise ValueError("feature layout does not match the vocabularies")
+    return N.NetConfig(hidden=(unit, *trunk), dropout=INCUMBENT.dropout, l2=INCUMBENT.l2,
+                       learning_rate=INCUMBENT.learning_rate, blocks=tuple(blocks), linear_first=True)
+
+
+def embedding_network(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """One learned embedding per categorical field beside the numeric inputs; scores of crashes from 2023 on."""
+    ship_library(spark)
+    matrix, state = design_matrix(spark, root)
+    cfg = embedding_config(state)
+    train = with_class_weights(matrix.where(F.col("role") == "fit"))
+    fixed, _ = N.prepare_rows(train, "crash_code", lambda d: materialize(d, "embedding_train"))
+    states, _ = N.train_trials(fixed, matrix.where(F.col("role") == "select"), [N.Trial("embedding", cfg, seed)], N.TrainSettings())
+    s = states["embedding"]
+    later = matrix.where(F.col("event_date") >= F.lit(LATER).cast("date"))
+    out = N.score_rows(later, s.weights, ["crash_code", "role", "label"], linear_first=True)
+    return out.withColumn("best_epoch", F.lit(s.best_epoch)).withColumn("parameters", F.lit(N.parameter_count(s.weights, cfg)))

@@ -68,6 +68,32 @@ def test_network_gradient_matches_finite_differences():
             assert g[k][idx] == pytest.approx(num, rel=1e-4, abs=1e-8)
 
 
+def test_linear_first_layer_gradient_matches_finite_differences():
+    cfg = N.NetConfig(hidden=(3, 4), dropout=0.0, l2=1e-2, linear_first=True, blocks=(((0, 2), (0, 2)), ((2, 4), (2, 3))))
+    rng = np.random.default_rng(5)
+    x = rng.normal(size=(9, 4))
+    y = (rng.uniform(size=9) < 0.5).astype(float)
+    w = np.ones(9)
+    mask = N.first_layer_mask(cfg, 4)
+    weights = [a + rng.normal(scale=0.1, size=a.shape) for a in N.init_weights(cfg, 4, seed=3)]
+    weights[0] = weights[0] * mask
+
+    def loss(ws):
+        p = np.clip(N.forward(x, ws, linear_first=True), 1e-12, 1 - 1e-12)
+        ce = -(w * (y * np.log(p) + (1 - y) * np.log(1 - p))).mean()
+        return ce + cfg.l2 * sum(np.sum(ws[2 * i] ** 2) for i in range(len(ws) // 2 - 1))
+
+    g = N.gradients(x, y, w, weights, cfg, rng, mask)
+    eps = 1e-6
+    for k in (0, 1, 2):
+        idx = (0, 0) if weights[k].ndim == 2 else (0,)
+        plus = [b.copy() for b in weights]
+        minus = [b.copy() for b in weights]
+        plus[k][idx] += eps
+        minus[k][idx] -= eps
+        assert g[k][idx] == pytest.approx((loss(plus) - loss(minus)) / (2 * eps), rel=1e-4, abs=1e-8)
+
+
 def test_masked_first_layer_stays_block_structured():
     cfg = N.NetConfig(hidden=(4, 2), dropout=0.0, blocks=(((0, 3), (0, 3)), ((3, 5), (3, 4))))
     ws = N.init_weights(cfg, 5, seed=2)
