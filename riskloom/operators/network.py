@@ -284,14 +284,20 @@ def score_trials(rows: DataFrame, weights_by_trial: dict[str, list[np.ndarray]],
     return cols.mapInPandas(run, SCORE_SCHEMA)
 
 
-def training_partitions(n_rows: int, settings: TrainSettings) -> int:
-    return max(1, math.ceil(n_rows / settings.rows_per_partition))
+def training_partitions(n_rows: int, settings: TrainSettings, cores: int) -> int:
+    """One partition per ``rows_per_partition`` rows, at most twice the cores.
+
+    Small sets train on few partitions (one partition is plain Adam); large
+    sets never produce more model-sized updates per epoch than the cluster
+    runs at once, so the per-epoch reduction stays bounded.
+    """
+    return max(1, min(math.ceil(n_rows / settings.rows_per_partition), 2 * cores))
 
 
 def prepare_rows(train: DataFrame, key: str, store) -> tuple[DataFrame, int]:
     """Fix the training rows' partitioning and order (by a hash of the key) and store them once."""
     n = train.count()
-    parts = training_partitions(n, TrainSettings())
+    parts = training_partitions(n, TrainSettings(), train.sparkSession.sparkContext.defaultParallelism)
     fixed = train.repartition(parts, F.xxhash64(F.col(key))).sortWithinPartitions(F.xxhash64(F.lit(7), F.col(key)), key)
     return store(fixed), n
 

@@ -12,32 +12,30 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-# Bytes of input per task below which a small scan is not spread out.
-SPREAD_BYTES_PER_TASK = 1 << 18
+# Raw fact tables that carry per-row parsing work after the scan.
+FACT_TABLES = frozenset({"crash_reports", "crash_vehicles", "crash_persons", "model_scores", "score_requests", "attributions"})
 
 
-def spread(df: DataFrame, bytes_per_task: int = SPREAD_BYTES_PER_TASK) -> DataFrame:
-    """Round-robin a scan that yields fewer tasks than cores while its size would fill more.
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer tasks than cores.
 
-    A file with one row group is read by one task however heavy the row work
-    after it; this spreads such a scan over min(cores, size / bytes_per_task)
-    tasks. Large tables already scan into many splits and are left alone.
+    A file written as one row group is read by one task however heavy the
+    row work after it; spreading it keeps every core busy. Large tables
+    already scan into many splits and are left alone.
     """
     cores = df.sparkSession.sparkContext.defaultParallelism
-    parts = df.rdd.getNumPartitions()
-    if parts >= cores:
-        return df
-    size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    want = min(cores, size // bytes_per_task)
-    return df.repartition(want) if want > parts else df
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
 
 
 def read_table(spark: SparkSession, root: str, name: str, columns: Sequence[str] | None = None) -> DataFrame:
-    """Parquet scan of ``root/name.parquet``; a column list prunes the read schema."""
+    """Parquet scan of ``root/name.parquet``; a column list prunes the read schema.
+
+    Fact tables that scan into fewer tasks than cores are spread out.
+    """
     df = spark.read.parquet(table_path(root, name))
     if columns is not None:
         df = df.select(*columns)
-    return spread(df)
+    return spread(df) if name in FACT_TABLES else df
 
 
 class Tables:
