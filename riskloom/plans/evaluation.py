@@ -18,7 +18,7 @@ from riskloom.operators.joins import bounded_broadcast
 from riskloom.operators.splits import chronological_split
 from riskloom.plans import sql_text as S
 from riskloom.plans.ingest import base_of
-from riskloom.session import work_dir
+from riskloom.session import materialize, work_dir
 from riskloom.sources.tables import Tables, write_parquet
 
 MS = ["model", "seed"]
@@ -40,8 +40,14 @@ def context_of(spark: SparkSession, root: str) -> DataFrame:
 
 
 def scored_context(spark: SparkSession, root: str) -> DataFrame:
+    """Scores joined to their crash context, written once to the shared work folder.
+
+    Metric jobs run several aggregates (confusion, ranking, Brier, calibration)
+    over the same rows; reading the stored join keeps each from re-deriving
+    the clean base and cuts the lineage.
+    """
     ctx = context_of(spark, root)
-    return _scores(spark, root).join(ctx, "crash_code")
+    return materialize(_scores(spark, root).join(ctx, "crash_code"), "scored_context")
 
 
 def scores_with_context(spark: SparkSession, root: str, orphan_dir: str | None = None) -> DataFrame:
@@ -113,7 +119,7 @@ def binary_metrics(spark: SparkSession, root: str, threshold: float = 0.5) -> Da
     rows = holdout_scores(spark, root).select(*cols).unionByName(
         prior_scores(spark, root).where(F.col("role") == "holdout").select(*cols)
     )
-    out = M.binary_metrics(rows, MS, threshold)
+    out = M.binary_metrics(materialize(rows, "binary_metric_rows"), MS, threshold)
     path = work_dir(spark, "binary_metrics")
     write_parquet(out.coalesce(1), path)
     return spark.read.parquet(path)

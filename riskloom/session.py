@@ -80,7 +80,7 @@ def materialize(df, name: str):
     return spark.read.parquet(path)
 
 
-_SHIPPED: set[int] = set()
+_SHIPPED: set[str] = set()
 
 
 def ship_library(spark: SparkSession) -> None:
@@ -94,10 +94,10 @@ def ship_library(spark: SparkSession) -> None:
     from pathlib import Path
 
     sc = spark.sparkContext
-    if id(sc) in _SHIPPED:
+    if sc.applicationId in _SHIPPED:
         return
     pkg = Path(__file__).resolve().parent
     staging = tempfile.mkdtemp(prefix="riskloom-lib-")
     archive = shutil.make_archive(os.path.join(staging, "riskloom"), "zip", root_dir=pkg.parent, base_dir=pkg.name)
     sc.addPyFile(archive)
-    _SHIPPED.add(id(sc))
+    _SHIPPED.add(sc.applicationId)
