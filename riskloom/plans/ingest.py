@@ -73,9 +73,8 @@ def clean_crash_base(spark: SparkSession, root: str, strict_sources: bool = Fals
     out = out_dir or work_dir(spark, "clean_crash_base")
     status = verify_source_inventory(spark, root, strict=strict_sources)
     write_parquet(status.coalesce(1), f"{out}/source_audit")
-    reports, vehicles = t("crash_reports"), t("crash_vehicles")
-    base = C.clean_crash_base(reports, vehicles)
-    write_parquet(base, f"{out}/base", partition_by=["year"])
+    reports = t("crash_reports")
+    write_parquet(base_of(spark, root), f"{out}/base", partition_by=["year"])
     quarantine = C.quarantine_reports(reports)
     write_parquet(quarantine, f"{out}/quarantine")
     stored = spark.read.parquet(f"{out}/base")
