@@ -1,6 +1,6 @@
 """DuckDB SQL fragments that state the cleaning rules independently of Spark.
 
-The jobs in this package carry reference SQL (for DuckDB over the same
+The jobs in this package carry a SQL statement of their result (for DuckDB over the same
 Parquet tables, each registered as a view under its table name). These
 helpers write the shared expressions once: stripping, normalizing, parsing
 numbers, hours, dates and coordinates, and the clean base as a CTE.
