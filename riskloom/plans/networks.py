@@ -211,3 +211,48 @@ def embedding_network(spark: SparkSession, root: str, seed: int = 42) -> DataFra
     later = matrix.where(F.col("event_date") >= F.lit(LATER).cast("date"))
     out = N.score_rows(later, s.weights, ["crash_code", "role", "label"], linear_first=True)
     return out.withColumn("best_epoch", F.lit(s.best_epoch)).withColumn("parameters", F.lit(N.parameter_count(s.weights, cfg)))
+
+
+# Architectures of the capacity sweep (hidden layer widths), all with the
+# incumbent's dropout, L2 and learning rate.
+CAPACITY_ARCHITECTURES = [(32,), (64,), (128,), (32, 16), (64, 32), (128, 64), (256, 128), (64, 32, 16), (128, 64, 32)]
+
+
+def summarize_runs(runs: DataFrame, incumbent: str) -> DataFrame:
+    """Median and IQR of five validation metrics per configuration, and the margin over the incumbent."""
+    metrics = ["pr_auc", "roc_auc", "f1", "brier", "precision"]
+    aggs = []
+    for m in metrics:
+        aggs += [F.median(m).alias(f"{m}_median"), (F.percentile(m, 0.75) - F.percentile(m, 0.25)).alias(f"{m}_iqr")]
+    g = runs.groupBy("config_id", "hidden_layers", "dropout", "l2").agg(
+        F.first("parameters").alias("parameters"), F.count(F.lit(1)).cast("int").alias("runs"), *aggs)
+    row = g.where(F.col("config_id") == incumbent).select("pr_auc_median").first()
+    base = None if row is None else row[0]
+    return g.withColumn("pr_auc_margin", F.col("pr_auc_median") - F.lit(base).cast("double"))
+
+
+def _experiment(spark: SparkSession, root: str, configs: dict[str, N.NetConfig], incumbent: str) -> DataFrame:
+    trials = [N.Trial(f"{cid}/{seed}", cfg, seed) for cid, cfg in configs.items() for seed in SEEDS]
+    matrix, _, states, history = _fit(spark, root, trials)
+    runs = materialize(run_table(spark, matrix, states, history), "experiment_runs")
+    return summarize_runs(runs, incumbent)
+
+
+def capacity_sweep(spark: SparkSession, root: str) -> DataFrame:
+    """Nine architectures x three seeds trained in shared passes; summary per architecture."""
+    configs = {
+        "-".join(map(str, h)): N.NetConfig(hidden=h, dropout=INCUMBENT.dropout, l2=INCUMBENT.l2, learning_rate=INCUMBENT.learning_rate)
+        for h in CAPACITY_ARCHITECTURES
+    }
+    return _experiment(spark, root, configs, INCUMBENT.name())
+
+
+def regularization_ablation(spark: SparkSession, root: str) -> DataFrame:
+    """L2 on or off x dropout on or off for the incumbent architecture, three seeds each; summary per setting."""
+    configs = {}
+    for l2_on in (True, False):
+        for drop_on in (True, False):
+            cid = f"l2_{'on' if l2_on else 'off'}__dropout_{'on' if drop_on else 'off'}"
+            configs[cid] = N.NetConfig(hidden=INCUMBENT.hidden, dropout=INCUMBENT.dropout if drop_on else 0.0,
+                                       l2=INCUMBENT.l2 if l2_on else 0.0, learning_rate=INCUMBENT.learning_rate)
+    return _experiment(spark, root, configs, "l2_on__dropout_on")
