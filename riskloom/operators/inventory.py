@@ -36,25 +36,25 @@ def require_all_ok(status: DataFrame) -> None:
 
 
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under root as (path, size), hidden and empty files included.
+    """Every file under root as (uri, path relative to root, size), hidden and empty files included.
 
-    The listing uses the Hadoop file system directly: Spark's file sources
-    skip names starting with "." or "_", which an audit must not do. Only
-    names and sizes reach the driver, never file contents.
+    Spark's file sources skip names starting with "." or "_", which an audit
+    must not do, so the listing uses Arrow's file-system API (local, HDFS,
+    object stores). Only names and sizes reach the driver, never contents.
     """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(conf)
-    qualified = fs.makeQualified(base).toString().rstrip("/") + "/"
-    it = fs.listFiles(base, True)
+    from pyarrow import fs as pafs
+
+    filesystem, inner = pafs.FileSystem.from_uri(root if "://" in root else f"file://{root}")
+    base = inner.rstrip("/") + "/"
+    scheme = root.split("://", 1)[0] if "://" in root else "file"
     rows = []
-    while it.hasNext():
-        st = it.next()
-        full = st.getPath().toString()
-        rows.append((full, full[len(qualified):] if full.startswith(qualified) else full, int(st.getLen())))
-    schema = "uri string, path string, observed_bytes long"
-    return spark.createDataFrame(rows, schema)
+    for info in filesystem.get_file_info(pafs.FileSelector(inner, recursive=True)):
+        if info.type != pafs.FileType.File:
+            continue
+        rel = info.path[len(base):] if info.path.startswith(base) else info.path
+        uri = f"{scheme}://{info.path}"
+        rows.append((uri, rel, int(info.size)))
+    return spark.createDataFrame(rows, "uri string, path string, observed_bytes long")
 
 
 def _hash_files(batches):
