@@ -256,3 +256,41 @@ def regularization_ablation(spark: SparkSession, root: str) -> DataFrame:
             configs[cid] = N.NetConfig(hidden=INCUMBENT.hidden, dropout=INCUMBENT.dropout if drop_on else 0.0,
                                        l2=INCUMBENT.l2 if l2_on else 0.0, learning_rate=INCUMBENT.learning_rate)
     return _experiment(spark, root, configs, "l2_on__dropout_on")
+
+
+def sample_size_curve(spark: SparkSession, root: str, fractions: tuple[float, ...] = (0.25, 0.5, 0.75, 1.0),
+                      settings: N.TrainSettings | None = None) -> DataFrame:
+    """Validation quality when training on growing shares of the fit rows, three seeds each.
+
+    Each share is a reproducible sample (a portable hash of the crash code
+    below the share), so a smaller sample is contained in every larger one;
+    features stay fitted on all fit rows. Shares whose sample holds a single
+    class are skipped. One summary row per share.
+    """
+    from riskloom.functions.stats import portable_uniform_int
+
+    ship_library(spark)
+    matrix, _ = design_matrix(spark, root)
+    u = portable_uniform_int(7, F.col("crash_code")).cast("double") / float(1 << 52)
+    fit = materialize(matrix.where(F.col("role") == "fit").withColumn("u", u), "sample_curve_fit")
+    valid = matrix.where(F.col("role") == "select")
+    parts = []
+    for share in fractions:
+        rows = fit.where(F.col("u") < share).drop("u")
+        if rows.select("label").distinct().count() < 2:
+            continue
+        train, _ = N.prepare_rows(with_class_weights(rows), "crash_code", lambda d: materialize(d, "sample_curve_train"))
+        trials = [N.Trial(f"share_{share}/{s}", INCUMBENT, s) for s in SEEDS]
+        states, history = N.train_trials(train, valid, trials, settings or N.TrainSettings())
+        runs = run_table(spark, matrix, states, history).withColumn("share", F.lit(float(share)))
+        parts.append(materialize(runs, "sample_curve_runs"))
+    if not parts:
+        raise ValueError("no share of the fit rows holds both classes")
+    runs = parts[0]
+    for p in parts[1:]:
+        runs = runs.unionByName(p)
+    return runs.groupBy("share").agg(
+        F.count(F.lit(1)).cast("int").alias("runs"), F.median("pr_auc").alias("pr_auc_median"),
+        (F.percentile("pr_auc", 0.75) - F.percentile("pr_auc", 0.25)).alias("pr_auc_iqr"),
+        F.median("roc_auc").alias("roc_auc_median"), F.median("f1").alias("f1_median"), F.median("brier").alias("brier_median"),
+    )
