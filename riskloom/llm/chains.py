@@ -1,58 +1,98 @@
-"""Forward and backward recursions over many hidden-state sequences at once."""
+"""Forward and backward recursions over many hidden-state sequences at once.
+
+Arguments: ``emission`` (n, k) holds the likelihood of each step's observation;
+``first`` (n,) marks the steps that begin a sequence, with weights ``start`` (k,);
+``move`` (k, k) leads from state to state.
+
+The steps are laid out in rows. One sweep over the columns multiplies each row's
+matrices, so that the weights at the ends of all rows are known; further sweeps fill
+in the steps. The results are those of the plain recursions.
+"""
 
 from __future__ import annotations
 
 import numpy as np
 
+WIDTH = 256
 
-def forward(emission: np.ndarray, first: np.ndarray, move: np.ndarray, start: np.ndarray, width: int = 256) -> tuple[np.ndarray, np.ndarray]:
-    """State weights (n, k), summing to 1 at each step, and what they were divided by (n,).
 
-    ``emission`` (n, k) holds the likelihood of each step's observation; ``first``
-    marks the steps that begin a sequence with weights ``start``; ``move`` (k, k)
-    leads from state to state. The steps are laid out in rows of ``width``: one
-    sweep over the columns multiplies each row's matrices, so that the weights
-    at the start of every row are known, and a second sweep fills in the steps.
-    The result is that of the plain recursion.
-    """
+def _laid_out(emission: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Columns of steps, (WIDTH, rows, k) and (WIDTH, rows); what fills up the last row begins a sequence of its own."""
     n, k = emission.shape
-    rows = -(-n // width)
-    e, f = np.ones((rows * width, k)), np.zeros(rows * width, dtype=bool)
+    rows = -(-n // WIDTH)
+    e, f = np.ones((rows * WIDTH, k)), np.ones(rows * WIDTH, dtype=bool)
     e[:n], f[:n] = emission, first
-    e, f = e.reshape(rows, width, k), f.reshape(rows, width)
-    through = np.broadcast_to(np.eye(k), (rows, k, k)).copy()
-    for c in range(width if rows > 1 else 0):
-        through = (through.reshape(-1, k) @ move).reshape(rows, k, k)
-        through[f[:, c]] = start
-        through *= e[:, c, None, :]
-        through /= through.max(axis=(1, 2), keepdims=True)
-    at = np.empty((rows, k))
-    now = np.full(k, 1 / k)
-    for r in range(rows):
+    return np.ascontiguousarray(e.reshape(rows, WIDTH, k).transpose(1, 0, 2)), np.ascontiguousarray(f.reshape(rows, WIDTH).T)
+
+
+def _through(e: np.ndarray, f: np.ndarray, move: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """For each row, the matrix that leads from the weights before it to those at its end, up to a factor."""
+    _, rows, k = e.shape
+    out = np.broadcast_to(np.eye(k), (rows, k, k)).copy()
+    for c in range(WIDTH):
+        new = np.flatnonzero(f[c])
+        begun = out[new].sum(axis=2, keepdims=True) * start
+        out = (out.reshape(-1, k) @ move).reshape(rows, k, k)
+        out[new] = begun
+        out *= e[c][:, None, :]
+        if c % 8 == 7:
+            out /= out.max(axis=(1, 2), keepdims=True)
+    return out
+
+
+def _forward(e: np.ndarray, f: np.ndarray, move: np.ndarray, start: np.ndarray, through: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    now, at = np.full(len(start), 1 / len(start)), np.empty(e.shape[1:])
+    for r, matrix in enumerate(through):
         at[r] = now
-        now = now @ through[r]
+        now = now @ matrix
         now /= now.sum()
-    weights, scale = np.empty((rows, width, k)), np.empty((rows, width))
-    for c in range(width):
+    weights, scale = np.empty(e.shape), np.empty(f.shape)
+    for c in range(WIDTH):
         at = at @ move
-        at[f[:, c]] = start
-        at *= e[:, c]
-        scale[:, c] = at.sum(axis=1)
-        at = at / scale[:, c, None]
-        weights[:, c] = at
-    return weights.reshape(-1, k)[:n], scale.reshape(-1)[:n]
+        at[f[c]] = start
+        at *= e[c]
+        scale[c] = at.sum(axis=1)
+        at /= scale[c][:, None]
+        weights[c] = at
+    return weights, scale
+
+
+def forward(emission: np.ndarray, first: np.ndarray, move: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """State weights (n, k), which sum to 1 at each step, and what they were divided by (n,)."""
+    n, k = emission.shape
+    e, f = _laid_out(emission, first)
+    weights, scale = _forward(e, f, move, start, _through(e, f, move, start))
+    return weights.transpose(1, 0, 2).reshape(-1, k)[:n], scale.T.reshape(-1)[:n]
 
 
 def posterior(emission: np.ndarray, first: np.ndarray, move: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each step's state probabilities (n, k), the expected moves (k, k), and each step's scale."""
-    weights, scale = forward(emission, first, move, start)
-    last = np.append(first[1:], True)
-    ahead, _ = forward(emission[::-1], last[::-1], move.T, np.ones(len(start)))
-    ahead = ahead[::-1]  # emission times what follows, up to a factor
-    states = weights * ahead / emission
-    states /= states.sum(axis=1, keepdims=True)
-    inner = np.flatnonzero(~first[1:])
-    before, after = weights[inner], ahead[inner + 1]
-    total = np.einsum("ni,ij,nj->n", before, move, after, optimize=True)
-    moves = (before / total[:, None]).T @ after * move
-    return states, moves, scale
+    """Each step's state probabilities (n, k), the expected number of moves between states (k, k), and each step's scale."""
+    n, k = emission.shape
+    e, f = _laid_out(emission, first)
+    through = _through(e, f, move, start)
+    weights, scale = _forward(e, f, move, start, through)
+    now, after = np.ones(k), np.empty((e.shape[1], k))
+    for r in range(len(through) - 1, -1, -1):
+        after[r] = now
+        now = through[r] @ now
+        now /= now.max()
+    moves = np.zeros((k, k))
+    for c in range(WIDTH - 1, -1, -1):
+        ahead = e[c] * after
+        before = weights[c - 1] if c else np.concatenate([np.full((1, k), 1 / k), weights[-1][:-1]])
+        inner = ~f[c]
+        after = ahead @ move.T
+        total = (before * after).sum(axis=1)
+        moves += (before[inner] / total[inner, None]).T @ ahead[inner]
+        after /= after.max(axis=1, keepdims=True)
+        after[f[c]] = 1
+        # Of the step before: its weights times what follows it.
+        if c:
+            states = weights[c - 1] * after
+            weights[c - 1] = states / states.sum(axis=1, keepdims=True)
+        else:
+            first_after = after
+    last = weights[-1].copy()
+    last[:-1] *= first_after[1:]
+    weights[-1] = last / last.sum(axis=1, keepdims=True)
+    return weights.transpose(1, 0, 2).reshape(-1, k)[:n], moves * move, scale.T.reshape(-1)[:n]

@@ -34,19 +34,20 @@ SMOOTH = 0.1
 _SLOT = np.uint64(43)  # leaves 21 bits
 
 
-class Held(NamedTuple):
-    """Places of the held words by rank. Of words that fall into one slot, the more frequent one is held."""
+class Held:
+    """Places of the held words by rank. Of words that fall into one slot, the more frequent one is held.
 
-    keys: np.ndarray
-    places: np.ndarray
-    counts: np.ndarray
+    Only the words and counts are sent to tasks, which set up the slots again.
+    """
 
-    @staticmethod
-    def of(words: np.ndarray, counts: np.ndarray) -> Held:
-        keys, places = np.zeros(1 << 21, np.uint64), np.full(1 << 21, -1, np.int32)
+    def __init__(self, words: np.ndarray, counts: np.ndarray):
+        self.words, self.counts = words, counts
+        self.keys, self.places = np.zeros(1 << 21, np.uint64), np.full(1 << 21, -1, np.int32)
         slots = (words >> _SLOT)[::-1]
-        keys[slots], places[slots] = words[::-1], np.arange(len(words), dtype=np.int32)[::-1]
-        return Held(keys, places, counts)
+        self.keys[slots], self.places[slots] = words[::-1], np.arange(len(words), dtype=np.int32)[::-1]
+
+    def __reduce__(self) -> tuple:
+        return Held, (self.words, self.counts)
 
     def find(self, words: np.ndarray) -> np.ndarray:
         slots = words >> _SLOT
@@ -176,7 +177,7 @@ def score(docs: DataFrame, held_out: Column, states: int = STATES, passes: int =
     counts = materialize(training.mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     tokens_seen, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     top = counts.orderBy(F.desc("n"), "word").limit(HELD).toArrow()
-    held = Held.of(top["word"].to_numpy().view(np.uint64), top["n"].to_numpy())
+    held = Held(top["word"].to_numpy().view(np.uint64), top["n"].to_numpy())
     model = train(training, held, states, passes)
     emitted = held.find(top["word"].to_numpy()[:EMITTED].view(np.uint64))
     emitted = emitted[emitted >= 0]
