@@ -11,7 +11,7 @@ from riskloom.session import materialize
 
 def good_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier keeps."""
-    return weak_labels.judge(docs).where("kept").select(docs.columns)
+    return weak_labels.good_only(docs)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -50,7 +50,7 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Each document's quality, learned from rules of thumb."""
-    return weak_labels.judge(table(spark, root, "documents").select("doc_id", "text")).select("doc_id", "quality", "kept")
+    return weak_labels.judge(table(spark, root, "documents"))
 
 
 def rule_verdicts(spark: SparkSession, root: str) -> DataFrame:

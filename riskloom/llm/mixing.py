@@ -48,7 +48,7 @@ def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS, share:
 
 
 def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHARE, repeats: float = REPEATS) -> DataFrame:
-    """Adds (size, source_size, target, taken) to each row of ``docs``.
+    """Adds (size, source_size, target, taken) to each row of ``docs``, in place of columns with these names.
 
     Each source's documents are put in the order of a hash. The mix takes them
     all as often as the target allows and then the first ones once more, up to
@@ -59,7 +59,7 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHAR
     rows are taken apart from each other. The same rows give the same mix.
     """
     key = F.xxhash64("doc_id", "text")
-    sized = docs.withColumns({"size": word_count(F.col("text")), "_key": key})
+    sized = docs.drop("source_size", "target", "taken").withColumns({"size": word_count(F.col("text")), "_key": key})
     targets = bounded_broadcast(source_targets(sized.select("source", "size"), weights, share, repeats).toDF("_source", "source_size", "_docs", "target"))
     ranges = F.ceil(F.sqrt("_docs"))
     dealt = sized.join(targets, F.col("source").eqNullSafe(F.col("_source"))).withColumn(
@@ -75,14 +75,16 @@ def mix(docs: DataFrame, weights: Sequence[float] = WEIGHTS, share: float = SHAR
     whole = F.when(F.col("source_size") > 0, F.floor(budget / F.col("source_size"))).otherwise(F.lit(0))
     rest = budget - whole * F.col("source_size") - F.col("_ahead") - F.col("_within")
     taken = whole * F.col("size") + F.greatest(F.lit(0), F.least(rest, F.col("size")))
-    return placed.withColumn("taken", taken.cast("long")).select(*docs.columns, "size", "source_size", "target", "taken")
+    added = ["size", "source_size", "target", "taken"]
+    return placed.withColumn("taken", taken.cast("long")).select(*[c for c in docs.columns if c not in added], *added)
 
 
 def mixed_rows(docs: DataFrame, **how) -> DataFrame:
     """The mix itself: each document as often as it is taken, the last time perhaps only its first words, joined by spaces."""
-    names = docs.columns
-    copies = mix(docs, **how).where("taken > 0").withColumn("_copy", F.explode(F.expr("sequence(1, cast(ceil(taken / size) as int))")))
+    own = ["doc_id", "source", "text"]
+    rest = F.struct(F.lit(0).alias("_"), *[c for c in docs.columns if c not in own]).alias("_rest")
+    copies = mix(docs.select(*own, rest), **how).where("taken > 0").withColumn("_copy", F.explode(F.expr("sequence(1, cast(ceil(taken / size) as int))")))
     left = F.col("taken") - (F.col("_copy") - 1) * F.col("size")
     start = F.array_join(F.slice(words(F.col("text")), F.lit(1), left.cast("int")), " ")
     text = F.when(left >= F.col("size"), F.col("text")).otherwise(start)
-    return copies.withColumn("text", text).select(names)
+    return copies.withColumn("text", text).select(*[F.col(c if c in own else f"_rest.{c}").alias(c) for c in docs.columns])

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.words import hashed_words, mix_bits, portions
@@ -27,10 +27,10 @@ PASSAGE = 3000
 LEAST_QUALITY = 0.3
 
 _CLASS = np.zeros(256, np.int64)
-for _i, _members in enumerate((b"#*$%&|<>{}[]\\^~=+_@", bytes(range(65, 91)), bytes(range(97, 123)), b"!?", bytes(range(128, 256))), 1):
+for _i, _members in enumerate((b"#*$%&|<>{}[]\\^~=+_@", bytes(range(65, 91)), bytes(range(97, 123)), b"!?", b"0123456789" + bytes(range(128, 256))), 1):
     _CLASS[list(_members)] = _i
 
-RULES = ("symbols", "words with symbols", "letters", "capitals", "marks", "repeated words", "vocabulary")
+RULES = ("symbols", "words with symbols", "letters and digits", "capitals", "marks", "repeated words", "vocabulary")
 
 
 def vocabulary(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -147,11 +147,8 @@ def train(docs: DataFrame) -> np.ndarray:
     return fit([r.text.encode() for r in rows], np.array([posterior[r.votes] for r in rows]))
 
 
-def judge(docs: DataFrame) -> DataFrame:
-    """Adds ``quality``, the probability that a text is good, and ``kept`` to every row of ``docs``.
-
-    Null and empty texts have quality 0. Equal texts are judged alike.
-    """
+def quality(docs: DataFrame) -> Column:
+    """Probability that a row's text is good, learned from all rows of ``docs``. Null and empty texts have 0."""
     ensure_checkpoint_dir(docs.sparkSession)
     ship_library(docs.sparkSession)
     weights = train(docs)
@@ -159,5 +156,14 @@ def judge(docs: DataFrame) -> DataFrame:
     def run(texts: pa.Array) -> pa.Array:
         return pa.array(np.round(probability([t or b"" for t in texts.cast(pa.binary()).to_pylist()], weights), 6))
 
-    quality = F.when(F.coalesce(F.trim("text"), F.lit("")) == "", 0.0).otherwise(F.arrow_udf(run, "double")("text"))
-    return docs.withColumn("quality", quality).withColumn("kept", F.col("quality") >= LEAST_QUALITY)
+    return F.when(F.coalesce(F.trim("text"), F.lit("")) == "", 0.0).otherwise(F.arrow_udf(run, "double")("text"))
+
+
+def judge(docs: DataFrame) -> DataFrame:
+    """Columns (doc_id, quality, kept), one row per row of ``docs``. Equal texts are judged alike."""
+    return docs.select("doc_id", quality(docs).alias("quality")).withColumn("kept", F.col("quality") >= LEAST_QUALITY)
+
+
+def good_only(docs: DataFrame) -> DataFrame:
+    """The documents that are good enough."""
+    return docs.where(quality(docs) >= LEAST_QUALITY)
