@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.stats import f1_score, safe_ratio, wilson_bounds
+from riskloom.operators.joins import join_groups
 from riskloom.operators.ranking import prefix_totals
 
 
@@ -79,7 +80,7 @@ def curve_points(df: DataFrame, group_cols: Sequence[str], weight: str | None =
     counts = score_counts(df, group_cols, weight)
     cum = prefix_totals(counts, group_cols, "score", ["pos", "neg"], descending=True)
     totals = counts.groupBy(*group_cols).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    return cum.join(totals, list(group_cols))
+    return join_groups(cum, totals, group_cols)
 
 
 def ranking_metrics(df: DataFrame, group_cols: Sequence[str], weight: str | None = None) -> DataFrame:
@@ -122,11 +123,9 @@ def brier(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
 def binary_metrics(df: DataFrame, group_cols: Sequence[str], threshold: float = 0.5) -> DataFrame:
     """n, positives, prevalence, precision, recall, F1, AP, ROC AUC, Brier and ECE per group."""
     c = with_prf(confusion(df, group_cols, threshold))
-    out = (
-        c.join(ranking_metrics(df, group_cols), list(group_cols))
-        .join(brier(df, group_cols), list(group_cols))
-        .join(calibration_error(df, group_cols), list(group_cols))
-    )
+    out = c
+    for part in (ranking_metrics(df, group_cols), brier(df, group_cols), calibration_error(df, group_cols)):
+        out = join_groups(out, part, group_cols)
     return out.select(
         *group_cols, "n", "positives", (F.col("positives") / F.col("n")).alias("prevalence"),
         "precision", "recall", "f1", "average_precision", "roc_auc", "brier", "ece",
@@ -152,16 +151,18 @@ def threshold_sweep(df: DataFrame, group_cols: Sequence[str], ks: Sequence[int],
     )
     totals = df.groupBy(*group_cols).agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("P"))
     grid = F.array(*[F.struct(F.lit(int(k)).alias("k"), F.lit(k / denom).alias("threshold")) for k in ks])
-    dense = totals.select(*group_cols, F.explode(grid).alias("g")).select(*group_cols, "g.k", "g.threshold")
-    full = dense.join(cells, [*group_cols, "k"], "left").fillna(0, ["cnt", "pos"])
+    dense = totals.select(*group_cols, F.explode(grid).alias("__g")).select(*group_cols, "__g.k", "__g.threshold")
+    full = join_groups(dense, cells, [*group_cols, "k"], "left").fillna(0, ["cnt", "pos"])
     w = Window.partitionBy(*group_cols).orderBy(F.desc("k")).rowsBetween(Window.unboundedPreceding, 0)
     run = full.select(*group_cols, "k", "threshold", F.sum("cnt").over(w).alias("alerts"), F.sum("pos").over(w).alias("tp"))
-    run = run.join(totals, list(group_cols))
+    run = join_groups(run, totals, group_cols)
     p = safe_ratio(F.col("tp"), F.col("alerts"))
     r = safe_ratio(F.col("tp"), F.col("P"))
     return run.select(
         *group_cols, "threshold", F.col("alerts").cast("long").alias("alerts"), F.col("tp").cast("long").alias("tp"),
-        p.alias("precision"), r.alias("recall"), f1_score(p, r).alias("f1"),
+        p.alias("precision"), r.alias("recall"),
+        # From the counts, so that equal values are equal to the last digit and ties are seen.
+        safe_ratio(2 * F.col("tp"), F.col("alerts") + F.col("P")).alias("f1"),
     )
 
 

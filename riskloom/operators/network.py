@@ -69,7 +69,9 @@ class TrainSettings:
     plateau_factor: float = 0.5
     min_learning_rate: float = 1e-5
     early_stopping: bool = True
-    rows_per_partition: int = 4096
+    # Parts of the training rows that are trained side by side and averaged after each epoch.
+    # The result depends on this number, but not on the rows' or the cluster's size.
+    shards: int = 4
 
 
 @dataclass
@@ -215,21 +217,21 @@ def _epoch_updates(train: DataFrame, states: dict, epoch: int) -> dict[str, tupl
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
-        frames = [b for b in batches if len(b)]
-        if not frames:
-            return
-        pdf = pd.concat(frames, ignore_index=True)
-        pid = TaskContext.get().partitionId()
-        x = _matrix(pdf)
-        y = pdf["label"].to_numpy(dtype=np.float64)
-        w = pdf["weight"].to_numpy(dtype=np.float64)
-        rows = []
-        for tid, (config, seed, weights, m, v, steps, lr) in payload.value.items():
-            rng = np.random.default_rng([seed, epoch, pid])
-            mask = first_layer_mask(config, x.shape[1])
-            out = adam_epoch(x, y, w, weights, m, v, steps, lr, config, rng, mask)
-            rows.append((tid, float(len(y)), _encode(out)))
-        yield pd.DataFrame(rows, columns=["trial_id", "n", "blob"])
+        pid, n = TaskContext.get().partitionId(), 0
+        now = {tid: (weights, m, v, steps) for tid, (_, _, weights, m, v, steps, _) in payload.value.items()}
+        # One batch of rows is in memory at a time; each goes on from where the last one ended.
+        for number, pdf in enumerate(batches):
+            if not len(pdf):
+                continue
+            n += len(pdf)
+            x = _matrix(pdf)
+            y = pdf["label"].to_numpy(dtype=np.float64)
+            w = pdf["weight"].to_numpy(dtype=np.float64)
+            for tid, (config, seed, *_, lr) in payload.value.items():
+                rng = np.random.default_rng([seed, epoch, pid, number])
+                now[tid] = adam_epoch(x, y, w, *now[tid], lr, config, rng, first_layer_mask(config, x.shape[1]))
+        if n:
+            yield pd.DataFrame([(tid, float(n), _encode(out)) for tid, out in now.items()], columns=["trial_id", "n", "blob"])
 
     def seq(acc, row):
         tid, n, blob = row
@@ -284,21 +286,10 @@ def score_trials(rows: DataFrame, weights_by_trial: dict[str, list[np.ndarray]],
     return cols.mapInPandas(run, SCORE_SCHEMA)
 
 
-def training_partitions(n_rows: int, settings: TrainSettings, cores: int) -> int:
-    """One partition per ``rows_per_partition`` rows, at most twice the cores.
-
-    Small sets train on few partitions (one partition is plain Adam); large
-    sets never produce more model-sized updates per epoch than the cluster
-    runs at once, so the per-epoch reduction stays bounded.
-    """
-    return max(1, min(math.ceil(n_rows / settings.rows_per_partition), 2 * cores))
-
-
 def prepare_rows(train: DataFrame, key: str, store) -> tuple[DataFrame, int]:
     """Fix the training rows' partitioning and order (by a hash of the key) and store them once."""
     n = train.count()
-    parts = training_partitions(n, TrainSettings(), train.sparkSession.sparkContext.defaultParallelism)
-    fixed = train.repartition(parts, F.xxhash64(F.col(key))).sortWithinPartitions(F.xxhash64(F.lit(7), F.col(key)), key)
+    fixed = train.repartition(TrainSettings().shards, F.xxhash64(F.col(key))).sortWithinPartitions(F.xxhash64(F.lit(7), F.col(key)), key)
     return store(fixed), n
 
 

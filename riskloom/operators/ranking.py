@@ -18,6 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.operators.joins import join_groups
+
 
 def average_ranks(df: DataFrame, group_cols: Sequence[str], value: str, weight: str | None = None) -> DataFrame:
     """(group..., value, rank) with ties given the average of their positions (1-based)."""
@@ -57,7 +59,7 @@ def spearman(df: DataFrame, group_cols: Sequence[str], x: str, y: str) -> DataFr
     ry = average_ranks(rows, group_cols, y).select(*group_cols, y, F.col("rank").alias("__ry"))
     # Aggregate by (x, y) pairs first so the rank joins run over distinct pairs.
     pairs = rows.groupBy(*group_cols, x, y).agg(F.count(F.lit(1)).cast("double").alias("__w"))
-    j = pairs.join(rx, [*group_cols, x]).join(ry, [*group_cols, y])
+    j = join_groups(join_groups(pairs, rx, [*group_cols, x]), ry, [*group_cols, y])
     w = F.col("__w")
     a, b = F.col("__rx"), F.col("__ry")
     agg = j.groupBy(*group_cols).agg(
@@ -120,7 +122,7 @@ def prefix_totals(
     else:
         w = Window.partitionBy(*group_cols, "__b").orderBy(o).rangeBetween(Window.unboundedPreceding, 0)
     within = d.select(*d.columns, *[F.sum(c).over(w).alias(f"__w_{c}") for c in sums])
-    j = within.join(offsets, [*group_cols, "__b"])
+    j = join_groups(within, offsets, [*group_cols, "__b"])
     return j.select(
         *df.columns, *[(F.coalesce(F.col(f"__w_{c}"), F.lit(0)) + F.col(f"__o_{c}")).alias(f"cum_{c}") for c in sums]
     )

@@ -14,7 +14,7 @@ from riskloom.functions import text as T
 from riskloom.functions.recode import CRASH_RECODE_RULES, recode
 from riskloom.functions.stats import wilson_bounds
 from riskloom.operators import metrics as M
-from riskloom.operators.joins import bounded_broadcast
+from riskloom.operators.joins import bounded_broadcast, join_groups
 from riskloom.operators.splits import chronological_split
 from riskloom.plans import sql_text as S
 from riskloom.plans.ingest import base_of
@@ -287,8 +287,8 @@ def segment_lift(spark: SparkSession, root: str, min_n: int = 100) -> DataFrame:
     g = ["dimension", "segment"]
     sizes = long.groupBy(*g).agg(F.count(F.lit(1)).cast("long").alias("n"), F.sum("label").cast("long").alias("positives"))
     ok = sizes.where((F.col("n") >= min_n) & (F.col("positives") > 0) & (F.col("positives") < F.col("n")))
-    ap = M.ranking_metrics(long.join(ok.select(*g), g, "left_semi"), g)
-    j = ok.join(ap, g)
+    ap = M.ranking_metrics(join_groups(long, ok.select(*g), g), g)
+    j = join_groups(ok, ap, g)
     prev = F.col("positives") / F.col("n")
     return j.select(*g, "n", "positives", prev.alias("prevalence"), "average_precision", (F.col("average_precision") / prev).alias("lift"))
 

@@ -15,22 +15,26 @@ from riskloom.operators import cleaning as C
 from riskloom.operators import inventory as I
 from riskloom.plans import sql_text as S
 from riskloom.session import materialize, work_dir
-from riskloom.sources.tables import Tables, require_rows_in_range, write_parquet
+from riskloom.sources.tables import Tables, input_version, require_rows_in_range, write_parquet
 from riskloom.sources.tables import time_bounded_scan as bounded_scan
 
 
+BASE_TABLES = ("crash_reports", "crash_vehicles")
 _BASES: dict[tuple[str, str], DataFrame] = {}
 
 
 def base_of(spark: SparkSession, root: str) -> DataFrame:
     """The clean crash base of a folder, derived from its raw tables once per Spark context.
 
+    It is derived again when a file of these tables has been added, removed or
+    replaced since.
+
     The first call writes the base to the shared work folder; later jobs in
     the same context read that stored table, as downstream stages read a
     written clean table, instead of re-parsing and deduplicating the raw
     reports in every job.
     """
-    key = (spark.sparkContext.applicationId, root)
+    key = (spark.sparkContext.applicationId, input_version(spark, root, BASE_TABLES))
     if key not in _BASES:
         t = Tables(spark, root)
         _BASES[key] = materialize(C.clean_crash_base(t("crash_reports"), t("crash_vehicles")), "clean_base")

@@ -258,6 +258,10 @@ def regularization_ablation(spark: SparkSession, root: str) -> DataFrame:
     return _experiment(spark, root, configs, "l2_on__dropout_on")
 
 
+# Epochs for each share of the rows: enough to compare shares, not to train to the end.
+SAMPLE_EPOCHS = 14
+
+
 def sample_size_curve(spark: SparkSession, root: str, fractions: tuple[float, ...] = (0.25, 0.5, 0.75, 1.0),
                       settings: N.TrainSettings | None = None) -> DataFrame:
     """Validation quality when training on growing shares of the fit rows, three seeds each.
@@ -281,7 +285,7 @@ def sample_size_curve(spark: SparkSession, root: str, fractions: tuple[float, ..
             continue
         train, _ = N.prepare_rows(with_class_weights(rows), "crash_code", lambda d: materialize(d, "sample_curve_train"))
         trials = [N.Trial(f"share_{share}/{s}", INCUMBENT, s) for s in SEEDS]
-        states, history = N.train_trials(train, valid, trials, settings or N.TrainSettings())
+        states, history = N.train_trials(train, valid, trials, settings or N.TrainSettings(max_epochs=SAMPLE_EPOCHS))
         runs = run_table(spark, matrix, states, history).withColumn("share", F.lit(float(share)))
         parts.append(materialize(runs, "sample_curve_runs"))
     if not parts:

@@ -41,34 +41,29 @@ def _validate_sql() -> str:
     date_ = f"(CASE WHEN regexp_full_match({d}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN CAST(try_strptime({d}, '%Y-%m-%d') AS DATE) END)"
     counts = (V.TOTAL_COUNT, *V.SUBTYPE_COUNTS, *V.OTHER_COUNTS)
     count_bad = " OR ".join(f"({_given(c)} AND {S.whole_number(c, 0)} IS NULL)" for c in counts)
-    total = S.whole_number(V.TOTAL_COUNT, 0)
-    above = " OR ".join(f"coalesce({S.whole_number(c, 0)}, 0) > {total}" for c in V.SUBTYPE_COUNTS)
+    number = lambda c: f"TRY_CAST(replace({S.strip(c)}, ',', '.') AS DOUBLE)"
+    lat, lon, total = number("latitude"), number("longitude"), number(V.TOTAL_COUNT)
+    parts = " + ".join(f"coalesce({number(c)}, 0)" for c in V.SUBTYPE_COUNTS)
     blank = " OR ".join(f"({c} IS NOT NULL AND {S.strip(c)} = '')" for c in V.CATEGORIES)
-    code = S.norm("road_code")
+    stated = f"upper({S.strip('department')})"
     rules = [
         ("missing_required", req),
-        ("bad_date", f"{_given('event_date')} AND ({date_} IS NULL OR {date_} NOT BETWEEN DATE '2021-01-01' AND DATE '2025-12-31')"),
-        ("bad_hour", f"{_given('event_time')} AND {S.hour('event_time')} IS NULL"),
-        ("coordinate_pair", f"{_given('latitude')} <> {_given('longitude')}"),
-        ("coordinate_range", f"({_given('latitude')} AND {S.latitude('latitude')} IS NULL) OR ({_given('longitude')} AND {S.longitude('longitude')} IS NULL)"),
+        ("bad_date", f"NOT coalesce({date_} BETWEEN DATE '2021-01-01' AND DATE '2025-12-31', false)"),
+        ("bad_hour", f"{S.hour('event_time')} IS NULL"),
+        ("coordinate_pair", f"({lat} IS NULL) <> ({lon} IS NULL)"),
+        ("coordinate_range", f"coalesce(abs({lat}) > 90, false) OR coalesce(abs({lon}) > 180, false)"),
         ("blank_category", blank),
-        ("bad_road_code", f"{code} IS NOT NULL AND NOT regexp_full_match({code}, '[A-Z]+-[0-9]+[A-Z]*')"),
+        ("bad_road_code", f"{_given('road_code')} AND NOT regexp_full_match(upper({S.strip('road_code')}), '[A-Z]{{2}}(-[A-Z0-9]{{1,8}}){{1,3}}')"),
         ("bad_count", count_bad),
         ("total_below_one", f"{total} < 1"),
-        ("subtype_above_total", f"{total} IS NOT NULL AND ({above})"),
-        ("location", "loc_status IN ('outside', 'mismatch')"),
+        ("subtype_above_total", f"{parts} > {total}"),
+        ("location", f"abs({lat}) <= 90 AND abs({lon}) <= 180 AND {_given('department')} AND NOT list_contains(list_transform(departments, lambda d: upper(d)), {stated})"),
     ]
     items = ", ".join(f"CASE WHEN coalesce({cond}, false) THEN '{name}' END" for name, cond in rules)
-    points = (
-        f"SELECT request_id AS k, {S.norm('department')} AS dep, {S.longitude('longitude')} AS px, {S.latitude('latitude')} AS py, * "
-        "FROM score_requests"
-    )
+    points = f"SELECT request_id AS k, {lon} AS px, {lat} AS py, * FROM score_requests"
     return f"""
 WITH {locate_ctes(points)},
-  checked AS (SELECT *, CASE WHEN px IS NULL OR py IS NULL THEN 'no_coordinates' WHEN len(departments) = 0 THEN 'outside'
-                             WHEN dep IS NULL OR list_contains(departments, dep) THEN 'consistent' ELSE 'mismatch' END AS loc_status
-              FROM located),
-  flagged AS (SELECT request_id, list_filter([{items}], lambda x: x IS NOT NULL) AS violations FROM checked)
+  flagged AS (SELECT request_id, list_filter([{items}], lambda x: x IS NOT NULL) AS violations FROM located)
 SELECT request_id, len(violations) = 0 AS valid, violations FROM flagged
 """
 

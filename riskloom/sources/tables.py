@@ -38,6 +38,12 @@ def read_table(spark: SparkSession, root: str, name: str, columns: Sequence[str]
     return spread(df) if name in FACT_TABLES else df
 
 
+def input_version(spark: SparkSession, root: str, names: Sequence[str]) -> tuple:
+    """Changes with the path, size or time of any file of the tables. Lists the files without reading them."""
+    files = spark.read.format("binaryFile").load([table_path(root, n) for n in names])
+    return root, *files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+
+
 class Tables:
     """Lazy accessors for the tables of one dataset folder."""
 
