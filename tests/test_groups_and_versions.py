@@ -26,7 +26,7 @@ def test_null_is_a_group_of_its_own(spark):
 
 
 def test_equal_f1_goes_to_the_larger_recall(spark):
-    # 3 of 5 alerts right out of 5 positives, and 5 of 35/3 would tie; here 2/4 of 4 and 4/12 of 4 both give one half.
+    # Two of four alerts at 0.9 and four of twelve at 0.3 both give one half.
     rows = [(1, 0.9)] * 2 + [(0, 0.9)] * 2 + [(1, 0.3)] * 2 + [(0, 0.3)] * 6
     df = spark.createDataFrame([("x", y, s) for y, s in rows], "g string, label int, score double")
     best = M.choose_threshold(df, ["g"]).first()
