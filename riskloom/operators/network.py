@@ -59,6 +59,9 @@ class Trial:
     trial_id: str
     config: NetConfig
     seed: int
+    # With a share, the trial learns only from rows whose column ``u`` is below it, with these weights for labels 0 and 1.
+    share: float | None = None
+    label_weights: tuple[float, float] = (1.0, 1.0)
 
 
 @dataclass
@@ -211,27 +214,31 @@ def _epoch_updates(train: DataFrame, states: dict, epoch: int) -> dict[str, tupl
     """Run one local-SGD epoch in every partition for every live trial; average per trial."""
     spark = train.sparkSession
     payload = spark.sparkContext.broadcast({
-        k: (s.trial.config, s.trial.seed, s.weights, s.m, s.v, s.steps, s.learning_rate) for k, s in states.items() if not s.stopped
+        k: (s.trial, s.weights, s.m, s.v, s.steps, s.learning_rate) for k, s in states.items() if not s.stopped
     })
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
-        pid, n = TaskContext.get().partitionId(), 0
-        now = {tid: (weights, m, v, steps) for tid, (_, _, weights, m, v, steps, _) in payload.value.items()}
+        pid, n = TaskContext.get().partitionId(), dict.fromkeys(payload.value, 0)
+        now = {tid: (weights, m, v, steps) for tid, (_, weights, m, v, steps, _) in payload.value.items()}
         # One batch of rows is in memory at a time; each goes on from where the last one ended.
         for number, pdf in enumerate(batches):
             if not len(pdf):
                 continue
-            n += len(pdf)
             x = _matrix(pdf)
             y = pdf["label"].to_numpy(dtype=np.float64)
             w = pdf["weight"].to_numpy(dtype=np.float64)
-            for tid, (config, seed, *_, lr) in payload.value.items():
-                rng = np.random.default_rng([seed, epoch, pid, number])
-                now[tid] = adam_epoch(x, y, w, *now[tid], lr, config, rng, first_layer_mask(config, x.shape[1]))
-        if n:
-            yield pd.DataFrame([(tid, float(n), _encode(out)) for tid, out in now.items()], columns=["trial_id", "n", "blob"])
+            for tid, (trial, *_, lr) in payload.value.items():
+                rng = np.random.default_rng([trial.seed, epoch, pid, number])
+                own = (x, y, w)
+                if trial.share is not None:
+                    used = pdf["u"].to_numpy() < trial.share
+                    own = (x[used], y[used], np.asarray(trial.label_weights)[y[used].astype(int)])
+                n[tid] += len(own[1])
+                now[tid] = adam_epoch(*own, *now[tid], lr, trial.config, rng, first_layer_mask(trial.config, x.shape[1]))
+        if any(n.values()):
+            yield pd.DataFrame([(tid, float(n[tid]), _encode(out)) for tid, out in now.items() if n[tid]], columns=["trial_id", "n", "blob"])
 
     def seq(acc, row):
         tid, n, blob = row

@@ -278,21 +278,19 @@ def sample_size_curve(spark: SparkSession, root: str, fractions: tuple[float, ..
     u = portable_uniform_int(7, F.col("crash_code")).cast("double") / float(1 << 52)
     fit = materialize(matrix.where(F.col("role") == "fit").withColumn("u", u), "sample_curve_fit")
     valid = matrix.where(F.col("role") == "select")
-    parts = []
-    for share in fractions:
-        rows = fit.where(F.col("u") < share).drop("u")
-        if rows.select("label").distinct().count() < 2:
-            continue
-        train, _ = N.prepare_rows(with_class_weights(rows), "crash_code", lambda d: materialize(d, "sample_curve_train"))
-        trials = [N.Trial(f"share_{share}/{s}", INCUMBENT, s) for s in SEEDS]
-        states, history = N.train_trials(train, valid, trials, settings or N.TrainSettings(max_epochs=SAMPLE_EPOCHS))
-        runs = run_table(spark, matrix, states, history).withColumn("share", F.lit(float(share)))
-        parts.append(materialize(runs, "sample_curve_runs"))
-    if not parts:
+    # All shares train in the same passes; each trial skips the rows outside its share.
+    counts = fit.agg(*[F.count_if((F.col("u") < s) & (F.col("label") == y)).alias(f"{i}_{y}") for i, s in enumerate(fractions) for y in (0, 1)]).first()
+    trials = []
+    for i, share in enumerate(fractions):
+        no, yes = counts[f"{i}_0"], counts[f"{i}_1"]
+        if no and yes:
+            weights = ((no + yes) / (2.0 * no), (no + yes) / (2.0 * yes))
+            trials += [N.Trial(f"{share}/{s}", INCUMBENT, s, share, weights) for s in SEEDS]
+    if not trials:
         raise ValueError("no share of the fit rows holds both classes")
-    runs = parts[0]
-    for p in parts[1:]:
-        runs = runs.unionByName(p)
+    train, _ = N.prepare_rows(with_class_weights(fit), "crash_code", lambda d: materialize(d, "sample_curve_train"))
+    states, history = N.train_trials(train, valid, trials, settings or N.TrainSettings(max_epochs=SAMPLE_EPOCHS))
+    runs = run_table(spark, matrix, states, history).withColumn("share", F.split_part("trial_id", F.lit("/"), F.lit(1)).cast("double"))
     return runs.groupBy("share").agg(
         F.count(F.lit(1)).cast("int").alias("runs"), F.median("pr_auc").alias("pr_auc_median"),
         (F.percentile("pr_auc", 0.75) - F.percentile("pr_auc", 0.25)).alias("pr_auc_iqr"),
