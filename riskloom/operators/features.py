@@ -37,6 +37,8 @@ ONE_HOT_FIELDS = [
     "road_type", "weather", "road_feature", "road_profile", "surface", "road_type__zone", "road_network__class",
 ]
 LEARNED_FIELDS = ["department", "road_prefix"]
+#: Flags of two conditions at once; part of the features only where asked for.
+INTERACTIONS = ("night_rural", "rain_curve")
 CROSSES = {"road_type__zone": ("road_type", "zone"), "road_network__class": ("road_network", "class")}
 
 
@@ -66,6 +68,8 @@ def derive_inputs(base: DataFrame, regions: DataFrame | None = None) -> DataFram
         hs.alias("hour_sin"), hc.alias("hour_cos"), (F.weekday(d) >= 5).cast("int").alias("weekend"),
         F.col("hour").isNull().cast("int").alias("missing_hour"),
         (F.col("latitude").isNull() | F.col("longitude").isNull()).cast("int").alias("missing_coordinates"),
+        F.coalesce((F.col("night") == 1) & (F.col("f_zone") == "RURAL"), F.lit(False)).cast("int").alias("night_rural"),
+        F.coalesce((F.col("f_weather") == "LLUVIOSO") & (F.col("f_road_feature") == "CURVA"), F.lit(False)).cast("int").alias("rain_curve"),
     )
     for c in COUNT_INPUTS:
         df = df.withColumn(c, F.greatest(F.coalesce(F.col(c), F.lit(0)), F.lit(0)))
@@ -103,12 +107,13 @@ class FeatureState:
     stds: dict[str, float]
     vocabularies: dict[str, list[str]]
     frequencies: DataFrame | None = field(default=None, repr=False)
+    flags: tuple[str, ...] = ()  # of INTERACTIONS
 
     def feature_names(self) -> list[str]:
         names = [f"num__{c}" for c in SCALED_INPUTS] + [f"pass__{c}" for c in PASS_THROUGH]
         for fld in ONE_HOT_FIELDS:
             names += [f"{fld}__{lvl}" for lvl in self.vocabularies[fld]]
-        return names
+        return names + [f"flag__{c}" for c in self.flags]
 
 
 def fit_scaler_stats(fit_rows: DataFrame, inputs: Sequence[str] = SCALED_INPUTS, imputed: Sequence[str] = ("latitude", "longitude")) -> DataFrame:
@@ -167,7 +172,7 @@ def encode_columns(state: FeatureState) -> list[Column]:
     for fld in ONE_HOT_FIELDS:
         v = F.col(f"f_{fld}")
         cols += [F.when(v == F.lit(lvl), 1.0).otherwise(0.0) for lvl in state.vocabularies[fld]]
-    return cols
+    return cols + [F.col(c).cast("double") for c in state.flags]
 
 
 def transform_features(df: DataFrame, state: FeatureState, keep: Sequence[str]) -> DataFrame:

@@ -90,9 +90,13 @@ DETERMINISTIC_SAMPLE_SQL = S.with_base(
 )
 
 
-def derived_of(spark: SparkSession, root: str) -> DataFrame:
+def derived_of(spark: SparkSession, root: str, before: str | None = None) -> DataFrame:
+    """Base rows with their role and derived inputs; only those dated earlier than ``before`` where it is given."""
     t = Tables(spark, root)
-    return FE.derive_inputs(split_of(spark, root), t("department_regions"))
+    rows = split_of(spark, root)
+    if before:
+        rows = rows.where(F.col("event_date") < F.lit(before).cast("date"))
+    return FE.derive_inputs(rows, t("department_regions"))
 
 
 def region_levels(spark: SparkSession, root: str) -> list[str]:
@@ -100,9 +104,9 @@ def region_levels(spark: SparkSession, root: str) -> list[str]:
     return sorted(r[0] for r in regions.collect() if r[0] is not None)
 
 
-def fitted_state(spark: SparkSession, root: str) -> tuple[DataFrame, FE.FeatureState]:
+def fitted_state(spark: SparkSession, root: str, before: str | None = None) -> tuple[DataFrame, FE.FeatureState]:
     """Derived rows (stored once, since fitting runs several aggregates) and the fitted state."""
-    derived = materialize(derived_of(spark, root), "derived_inputs")
+    derived = materialize(derived_of(spark, root, before), "derived_inputs")
     state = FE.fit_features(derived.where(F.col("role") == "fit"), region_levels(spark, root))
     return derived, state
 
@@ -176,9 +180,14 @@ def one_hot_vocabularies(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "field string, level string, position int")
 
 
-def build_feature_matrix(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Encode every crash with state fitted on fit rows; matrix and feature names are written."""
+def build_feature_matrix(spark: SparkSession, root: str, out_dir: str | None = None, interactions: bool = False) -> DataFrame:
+    """Encode every crash with state fitted on fit rows; matrix and feature names are written.
+
+    With ``interactions``, the flags of crashes at night in rural zones and in rain on curves come last.
+    """
     derived, state = fitted_state(spark, root)
+    if interactions:
+        state.flags = FE.INTERACTIONS
     matrix = FE.transform_features(derived, state, ["crash_code", "role", "label"])
     out = out_dir or work_dir(spark, "feature_matrix")
     write_parquet(matrix, f"{out}/matrix")

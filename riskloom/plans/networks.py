@@ -29,9 +29,9 @@ SEEDS = (42, 314, 2718)
 LATER = "2023-01-01"
 
 
-def design_matrix(spark: SparkSession, root: str) -> tuple[DataFrame, FE.FeatureState]:
-    """Stored (crash_code, role, label, event_date, features) for every base crash, and the fitted state."""
-    derived, state = design.fitted_state(spark, root)
+def design_matrix(spark: SparkSession, root: str, before: str | None = None) -> tuple[DataFrame, FE.FeatureState]:
+    """Stored (crash_code, role, label, event_date, features) of the base crashes dated earlier than ``before``, or all, and the fitted state."""
+    derived, state = design.fitted_state(spark, root, before)
     m = FE.transform_features(derived, state, ["crash_code", "role", "label", "event_date"])
     return materialize(m, "network_matrix"), state
 
@@ -44,9 +44,9 @@ def with_class_weights(rows: DataFrame) -> DataFrame:
     return rows.withColumn("weight", F.when(F.col("label") == 1, F.lit(w.get(1, 1.0))).otherwise(F.lit(w.get(0, 1.0))))
 
 
-def training_sets(spark: SparkSession, root: str, train_roles=("fit",), valid_roles=("select",)):
+def training_sets(spark: SparkSession, root: str, train_roles=("fit",), valid_roles=("select",), before: str | None = None):
     ship_library(spark)
-    matrix, state = design_matrix(spark, root)
+    matrix, state = design_matrix(spark, root, before)
     train = with_class_weights(matrix.where(F.col("role").isin(*train_roles)))
     fixed, _ = N.prepare_rows(train, "crash_code", lambda d: materialize(d, "network_train"))
     valid = matrix.where(F.col("role").isin(*valid_roles))
