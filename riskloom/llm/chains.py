@@ -46,12 +46,12 @@ def _forward(e: np.ndarray, f: np.ndarray, move: np.ndarray, start: np.ndarray,
         at[r] = now
         now = now @ matrix
         now /= now.sum()
-    weights, scale = np.empty(e.shape), np.empty(f.shape)
+    weights, scale, one = np.empty(e.shape), np.empty(f.shape), np.ones(len(start))
     for c in range(WIDTH):
         at = at @ move
         at[f[c]] = start
         at *= e[c]
-        scale[c] = at.sum(axis=1)
+        scale[c] = at @ one
         at /= scale[c][:, None]
         weights[c] = at
     return weights, scale
@@ -76,23 +76,24 @@ def posterior(emission: np.ndarray, first: np.ndarray, move: np.ndarray, start:
         after[r] = now
         now = through[r] @ now
         now /= now.max()
-    moves = np.zeros((k, k))
+    moves, one, back = np.zeros((k, k)), np.ones(k), np.ascontiguousarray(move.T)
     for c in range(WIDTH - 1, -1, -1):
-        ahead = e[c] * after
+        # A row's first step follows the last step of the row before.
         before = weights[c - 1] if c else np.concatenate([np.full((1, k), 1 / k), weights[-1][:-1]])
-        inner = ~f[c]
-        after = ahead @ move.T
-        total = (before * after).sum(axis=1)
-        moves += (before[inner] / total[inner, None]).T @ ahead[inner]
-        after /= after.max(axis=1, keepdims=True)
-        after[f[c]] = 1
-        # Of the step before: its weights times what follows it.
+        new = np.flatnonzero(f[c])
+        ahead = e[c] * after
+        after = ahead @ back
+        states = before * after
+        share = (1 / (states @ one))[:, None]
+        after *= share
+        after[new] = 1
+        states *= share
+        states[new] = before[new]
+        share[new] = 0
+        ahead *= share
+        moves += before.T @ ahead
         if c:
-            states = weights[c - 1] * after
-            weights[c - 1] = states / states.sum(axis=1, keepdims=True)
+            weights[c - 1] = states
         else:
-            first_after = after
-    last = weights[-1].copy()
-    last[:-1] *= first_after[1:]
-    weights[-1] = last / last.sum(axis=1, keepdims=True)
+            weights[-1][:-1] = states[1:]
     return weights.transpose(1, 0, 2).reshape(-1, k)[:n], moves * move, scale.T.reshape(-1)[:n]
