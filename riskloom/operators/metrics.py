@@ -120,7 +120,7 @@ def brier(df: DataFrame, group_cols: Sequence[str]) -> DataFrame:
     return df.groupBy(*group_cols).agg(F.avg(F.pow(F.col("score") - F.col("label"), 2)).alias("brier"))
 
 
-def binary_metrics(df: DataFrame, group_cols: Sequence[str], threshold: float = 0.5) -> DataFrame:
+def binary_metrics(df: DataFrame, group_cols: Sequence[str], threshold: float | Column = 0.5) -> DataFrame:
     """n, positives, prevalence, precision, recall, F1, AP, ROC AUC, Brier and ECE per group."""
     c = with_prf(confusion(df, group_cols, threshold))
     out = c

@@ -10,7 +10,8 @@ from riskloom.functions.stats import wilson_bounds
 from riskloom.operators import cleaning as C
 from riskloom.operators import features as FE
 from riskloom.operators import input_guard as G
-from riskloom.plans import profiling
+from riskloom.operators.ranking import prefix_totals
+from riskloom.plans import design, profiling
 from riskloom.plans import sql_text as S
 from riskloom.plans.ingest import base_of
 from riskloom.session import materialize, work_dir
@@ -175,3 +176,85 @@ SELECT source, status, count(*)::BIGINT AS n, count(*) / (sum(count(*)) OVER (PA
 vs AS (SELECT vehicle_id, {S.key('crash_code')} AS c FROM crash_vehicles),
 ps AS (SELECT vehicle_id, {S.key('crash_code')} AS c FROM crash_persons)""",
 )
+
+
+#: Inputs that are compared by their values' order; the others are text.
+NUMBER_INPUTS = ("hour", "latitude", "longitude", *FE.COUNT_INPUTS)
+
+
+def input_drift(spark: SparkSession, root: str, fit_year: int = 2021) -> DataFrame:
+    """How far each model input moved in each later year from the fit year.
+
+    The distance of text inputs is half the sum of the differences of all
+    values' shares, null included; that of number inputs is the largest gap
+    between the two years' cumulative shares, without nulls. Both lie between
+    0, for equal distributions, and 1.
+    """
+    inputs = [c for c in design.CONTRACT_INPUTS if c != "event_date"]
+    base = base_of(spark, root).where(F.col("year") >= fit_year)
+    sizes = {r["year"]: r["n"] for r in base.groupBy("year").agg(F.count(F.lit(1)).alias("n")).collect()}
+    years = sorted(y for y in sizes if y > fit_year)
+    schema = "input string, year int, n long, missing_change double, distance double"
+    if not years:
+        return spark.createDataFrame([], schema)
+    cell = lambda c: F.struct(
+        F.lit(c).alias("input"), F.col(c).isNull().alias("missing"),
+        (F.col(c).cast("double") if c in NUMBER_INPUTS else F.lit(None).cast("double")).alias("number"),
+        (F.lit(None).cast("string") if c in NUMBER_INPUTS else F.col(c)).alias("text"),
+    )
+    counts = base.select("year", F.explode(F.array(*map(cell, inputs))).alias("cell")).select("year", "cell.*").groupBy("year", "input", "missing", "number", "text").agg(F.count(F.lit(1)).alias("n"))
+    # Each later year stands beside the fit year: "now" counts its own crashes, "then" those of the fit year.
+    against = F.when(F.col("year") == fit_year, F.array(*map(F.lit, years))).otherwise(F.array("year"))
+    fitted = F.col("year") == fit_year
+    sides = counts.select(
+        "input", "missing", "number", "text", F.explode(against).alias("year"), F.when(fitted, 0).otherwise(F.col("n")).alias("now"), F.when(fitted, F.col("n")).otherwise(0).alias("then")
+    )
+    value = ["input", "year", "missing", "number", "text"]
+    sides = materialize(sides.groupBy(*value).agg(F.sum("now").alias("now"), F.sum("then").alias("then")), "input_values")
+    groups = ["input", "year"]
+    size = F.create_map(*[F.lit(x) for item in sizes.items() for x in item])
+    now, then = size[F.col("year")], F.lit(sizes.get(fit_year))
+    missing = sides.groupBy(*groups).agg(F.sum(F.when(F.col("missing"), F.col("now")).otherwise(0)).alias("now"), F.sum(F.when(F.col("missing"), F.col("then")).otherwise(0)).alias("then"))
+    shares = missing.select(*groups, now.alias("n"), (F.col("now") / now - F.col("then") / then).alias("missing_change"))
+    is_number = F.col("input").isin(*NUMBER_INPUTS)
+    text = sides.where(~is_number).groupBy(*groups).agg(F.least(F.sum(F.abs(F.col("now") / now - F.col("then") / then)) / 2, F.lit(1.0)).alias("distance"))
+    known = sides.where(is_number & ~F.col("missing"))
+    totals = known.groupBy(*groups).agg(F.sum("now").alias("all_now"), F.sum("then").alias("all_then"))
+    running = prefix_totals(known, groups, "number", ["now", "then"], descending=False).join(totals, groups).where("all_now > 0 and all_then > 0")
+    gap = F.max(F.abs(F.col("cum_now") / F.col("all_now") - F.col("cum_then") / F.col("all_then")))
+    return shares.join(text.unionByName(running.groupBy(*groups).agg(gap.alias("distance"))), groups, "left").select(
+        "input", "year", "n", "missing_change", "distance"
+    )
+
+
+def _input_drift_sql() -> str:
+    inputs = [c for c in design.CONTRACT_INPUTS if c != "event_date"]
+    numbers = ", ".join(f"'{c}'" for c in NUMBER_INPUTS)
+    cells = "\nUNION ALL ".join(
+        f"SELECT '{c}' AS input, year, {f'{c}::DOUBLE' if c in NUMBER_INPUTS else 'NULL::DOUBLE'} AS x, {f'NULL' if c in NUMBER_INPUTS else c}::VARCHAR AS t, {c} IS NULL AS gone FROM clean_crash_base WHERE year >= 2021"
+        for c in inputs
+    )
+    return S.with_base(
+        f"""
+SELECT a.input, a.year, a.n, a.gone - b.gone AS missing_change,
+  CASE WHEN b.n IS NULL THEN NULL
+  WHEN a.input IN ({numbers}) THEN (
+    SELECT max(abs(p.share - q.share)) FROM steps p JOIN steps q ON p.input = q.input AND p.x = q.x AND p.of = q.of
+    WHERE p.input = a.input AND p.of = a.year AND p.year = a.year AND q.year = 2021)
+  ELSE (SELECT sum(abs(coalesce(p.share, 0) - coalesce(q.share, 0))) / 2
+    FROM (SELECT * FROM texts WHERE input = a.input AND year = a.year) p FULL JOIN (SELECT * FROM texts WHERE input = a.input AND year = 2021) q ON p.t IS NOT DISTINCT FROM q.t)
+  END AS distance
+FROM years a LEFT JOIN years b ON b.input = a.input AND b.year = 2021 WHERE a.year > 2021
+""",
+        f"""cells AS ({cells}),
+years AS (SELECT input, year, count(*)::BIGINT AS n, avg(gone::INTEGER) AS gone FROM cells GROUP BY 1, 2),
+texts AS (SELECT input, year, t, count(*) / (sum(count(*)) OVER (PARTITION BY input, year)) AS share FROM cells WHERE input NOT IN ({numbers}) GROUP BY 1, 2, 3),
+points AS (SELECT DISTINCT c.input, y.year AS of, c.x FROM cells c JOIN (SELECT DISTINCT year FROM cells WHERE year > 2021) y ON c.year IN (2021, y.year) WHERE c.x IS NOT NULL),
+counted AS (SELECT input, year, x, count(*) AS k FROM cells WHERE x IS NOT NULL GROUP BY 1, 2, 3),
+steps AS (
+  SELECT p.input, p.of, p.x, s.year, sum(coalesce(c.k, 0)) OVER (PARTITION BY p.input, p.of, s.year ORDER BY p.x) / nullif(sum(coalesce(c.k, 0)) OVER (PARTITION BY p.input, p.of, s.year), 0) AS share
+  FROM points p CROSS JOIN LATERAL (SELECT unnest([2021, p.of]) AS year) s LEFT JOIN counted c ON c.input = p.input AND c.year = s.year AND c.x = p.x)""",
+    )
+
+
+INPUT_DRIFT_SQL = _input_drift_sql()

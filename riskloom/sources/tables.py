@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def table_path(root: str, name: str) -> str:
@@ -91,3 +92,20 @@ def require_rows_in_range(df: DataFrame, date_col: str, lo: str, hi: str) -> Dat
     if stats["lo"] < lo_d or stats["hi"] >= hi_d:
         raise ValueError(f"{date_col} outside [{lo}, {hi}): {stats['lo']}..{stats['hi']}")
     return df
+
+
+#: Quotes around every value keep line breaks and outer spaces; a mark tells null from empty text.
+EXACT_CSV = {
+    "header": True, "quoteAll": True, "escape": '"', "nullValue": r"\N", "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False,
+}
+
+
+def write_exact_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> str:
+    """CSV with headings that ``read_exact_csv`` reads back unchanged. The text ``\\N`` itself would come back as null."""
+    df.write.options(**EXACT_CSV).option("maxRecordsPerFile", rows_per_file).csv(path)
+    return path
+
+
+def read_exact_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).options(**EXACT_CSV).option("multiLine", True).csv(path)
