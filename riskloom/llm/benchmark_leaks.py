@@ -2,8 +2,9 @@
 
 Texts are turned into templates: numbers, capitalised words and units become
 typed slots. Equal windows of templates are found by a hash join; then the slots
-are compared. In a re-parameterised question each value of the item is replaced
-by the same new value throughout.
+are compared. In a re-parameterised question each value of the item that changes
+gets the same new value wherever it changes. A long enough stretch that is copied
+word for word counts whatever happens to the rest.
 """
 
 from __future__ import annotations
@@ -79,13 +80,17 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         .select("doc_id", F.col("_text_key").alias("text_key"), "item_id", "item_words", "item_at", (F.col("at") - F.col("item_at")).alias("at"),
                 part.alias("part"), "item_part")
         .withColumn("slots", F.expr(f"filter(zip_with(item_part, part, (x, y) -> struct(x as item, y as doc)), p -> exists(array(p.item), x -> {slot}))"))
+        .withColumn("slots", F.filter("slots", lambda p: F.lower(p["item"]) != F.lower(p["doc"])))
     )
     places = found.groupBy("doc_id", "text_key", "item_id", "item_words", "at").agg(
-        F.count_distinct("item_at").alias("n_windows"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots")
+        F.count_distinct("item_at").alias("n_windows"), F.array_distinct(F.flatten(F.collect_set("slots"))).alias("slots"),
+        F.sort_array(F.collect_set(F.when(F.size("slots") == 0, F.col("item_at")))).alias("copied"),
     )
-    same = F.size(F.array_distinct(F.col("slots.item"))) == F.size("slots")
-    enough = F.col("n_windows") >= F.least(F.lit(LEAST_WORDS), "item_words") - WINDOW + 1
-    changed = F.size(F.filter("slots", lambda p: F.lower(p["item"]) != F.lower(p["doc"])))
+    needed = F.least(F.lit(LEAST_WORDS), "item_words") - WINDOW + 1
+    in_a_row = F.transform("copied", lambda x, i: F.coalesce(F.get("copied", i + needed - 1) == x + needed - 1, F.lit(False)))
+    same = (F.size(F.array_distinct(F.col("slots.item"))) == F.size("slots")) | F.exists(in_a_row, lambda x: x)
+    enough = F.col("n_windows") >= needed
+    changed = F.size("slots")
     best = F.max_by(F.struct("at", (F.col("n_windows") + WINDOW - 1).alias("n_words"), "item_words", changed.alias("n_changed")), F.struct("n_windows", -F.col("at")))
     return places.where(same & enough).groupBy("doc_id", "text_key", "item_id").agg(best.alias("best")).select("doc_id", "text_key", "item_id", "best.*")
 

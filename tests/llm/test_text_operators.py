@@ -129,13 +129,13 @@ def test_mix(rows, docs, empty):
 def test_benchmark_leaks(spark, empty):
     item = "Anna buys 12 red apples for 30 cents each and sells 12 of them again to a friend before the long winter begins"
     changed = item.replace("12", "45").replace("Anna", "Boris").replace("30 cents", "70 euros")
-    texts = ["Well known: " + item + ". More text.", changed, item.replace("12", "45", 1), item.lower(), "Nothing of this kind is here at all, only other words in a row.", None, "", " ".join(item.split()[:9])]
+    texts = ["Well known: " + item + ". More text.", changed, item.replace("12", "45", 1), item.lower(), "Nothing of this kind is here at all, only other words in a row.", None, "", " ".join(item.split()[:9]), item.replace("12", "45", 1).replace("12", "46")]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(0, texts[0])], "doc_id long, text string")
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, "too short")], "item_id long, text string")
     found = {(r.doc_id, r.item_id): r.n_changed for r in benchmark_leaks.leaks(docs, benchmark).collect()}
-    assert set(found) == {(0, 1), (1, 1), (3, 1)}  # in the third text 12 became both 45 and 12
+    assert set(found) == {(0, 1), (1, 1), (2, 1), (3, 1)}  # in the last text 12 became both 45 and 46
     assert found[0, 1] == 0 and found[1, 1] > 0
-    assert sorted(r.doc_id for r in benchmark_leaks.without_leaks(docs, benchmark).collect()) == [2, 4, 5, 6, 7]
+    assert sorted(r.doc_id for r in benchmark_leaks.without_leaks(docs, benchmark).collect()) == [4, 5, 6, 7, 8]
     assert benchmark_leaks.leaks(empty, benchmark).count() == 0
 
 
