@@ -1,7 +1,8 @@
 """Benchmark items in documents, also with other numbers, names or units.
 
 Texts are turned into templates: numbers, capitalised words and units become
-typed slots. Equal windows of templates are found by a hash join; then the slots
+typed slots. Windows with few other words keep their words, as their templates would
+fit too much. Equal windows are found by a hash join; then the slots
 are compared. In a re-parameterised question each value of the item that changes
 gets the same new value wherever it changes. A long enough stretch that is copied
 word for word counts whatever happens to the rest.
@@ -9,7 +10,7 @@ word for word counts whatever happens to the rest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.operators.joins import bounded_broadcast
@@ -17,7 +18,7 @@ from riskloom.session import ensure_checkpoint_dir
 
 #: Words of a window, a power of two.
 WINDOW = 8
-#: Words of a window that must not be slots.
+#: Windows with fewer words that aren't slots must be equal word for word.
 LITERALS = 3
 #: Words of an item, or all of a shorter one, that a document must repeat.
 LEAST_WORDS = 13
@@ -41,19 +42,40 @@ TEMPLATE = f"""
 """
 
 
+def tokens() -> Column:
+    return F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[^\p{L}\p{M}\p{N}]+"), "").alias("tokens")
+
+
 def windows(texts: DataFrame, *keys: str) -> DataFrame:
     """The key columns, ``tokens``, and a row for each window: position ``at`` and hash ``template``."""
-    out = texts.select(*keys, F.array_remove(F.split(F.coalesce("text", F.lit("")), r"[^\p{L}\p{M}\p{N}]+"), "").alias("tokens"))
-    out = out.withColumn("template", F.expr(TEMPLATE))
+    out = texts.select(*keys, tokens()).withColumn("template", F.expr(TEMPLATE))
+    out = out.withColumn("literals", F.expr("transform(template, x -> if(x between 1 and 3, 0, 1))"))
     step = 1
     while step < WINDOW:
-        later = f"slice(template, {step + 1}, size(template))"
-        out = out.withColumn("template", F.expr(f"zip_with(slice(template, 1, greatest(size(template) - {step}, 0)), {later}, (a, b) -> xxhash64(a, b))"))
+        for name, both in (("template", "xxhash64(a, b)"), ("literals", "a + b")):
+            later = f"slice({name}, {step + 1}, size({name}))"
+            out = out.withColumn(name, F.expr(f"zip_with(slice({name}, 1, greatest(size({name}) - {step}, 0)), {later}, (a, b) -> {both})"))
         step *= 2
+    out = out.withColumn("template", F.expr(f"transform(template, (x, i) -> if(get(literals, i) >= {LITERALS}, x, xxhash64(slice(tokens, i + 1, {WINDOW}))))"))
     # The outer form keeps Spark from filtering by the windows' number first, which would compute them twice.
     return out.select(*keys, "tokens", F.posexplode_outer("template").alias("at", "template"))
 
 
+def short_leaks(docs: DataFrame, cases: DataFrame) -> DataFrame | None:
+    """Items with fewer words than a window, where documents repeat all their words; None if there are no such items."""
+    items = cases.select("item_id", tokens()).where(F.size("tokens").between(1, WINDOW - 1))
+    items = items.select("item_id", F.size("tokens").alias("item_words"), F.xxhash64("tokens").alias("run")).distinct()
+    sizes = sorted(r[0] for r in items.select("item_words").distinct().collect())
+    if not sizes:
+        return None
+    runs = [f"transform(slice(tokens, 1, greatest(size(tokens) - {n - 1}, 0)), (x, i) -> struct(i as at, {n} as item_words, xxhash64(slice(tokens, i + 1, {n})) as run))" for n in sizes]
+    found = docs.select("doc_id", F.xxhash64("doc_id", "text").alias("text_key"), tokens()).select("doc_id", "text_key", F.explode(F.expr(f"concat({', '.join(runs)})")).alias("r"))
+    found = found.select("doc_id", "text_key", "r.*").join(bounded_broadcast(items), ["item_words", "run"])
+    return found.groupBy("doc_id", "text_key", "item_id", "item_words").agg(F.min("at").alias("at")).select(
+        "doc_id", "text_key", "item_id", "at", F.col("item_words").cast("long").alias("n_words"), "item_words", F.lit(0).alias("n_changed")
+    )
+
+
 def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Rows (doc_id, text_key, item_id, at, n_words, item_words, n_changed): items that documents repeat.
 
@@ -61,7 +83,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     and digits only, or of where it would be; ``n_changed`` is the number of
     values that differ from the item's. A document must repeat 13 words of an
     item, or all of a shorter one, whatever its punctuation. Items under
-    8 words are too short to tell from chance and never match. Items
+    8 words match only with all their words unchanged. Items
     also match in lower case. Null and empty texts match nothing; repeated rows
     are reported once.
     """
@@ -70,8 +92,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     slot = f"x < 'a' or (x >= 'À' and x < 'ß') or x in ({', '.join(repr(u) for u in UNITS)})"
     part = F.slice("tokens", F.col("at") + 1, F.lit(WINDOW))
     items = (
-        windows(cases, "item_id").withColumn("item_part", part)
-        .where(F.expr(f"size(filter(item_part, x -> not ({slot}))) >= {LITERALS}"))
+        windows(cases, "item_id").withColumn("item_part", part).where("template is not null")
         .select("item_id", F.size("tokens").alias("item_words"), F.col("at").alias("item_at"), "template", "item_part").distinct().checkpoint()
     )
     found = (
@@ -92,7 +113,9 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     enough = F.col("n_windows") >= needed
     changed = F.size("slots")
     best = F.max_by(F.struct("at", (F.col("n_windows") + WINDOW - 1).alias("n_words"), "item_words", changed.alias("n_changed")), F.struct("n_windows", -F.col("at")))
-    return places.where(same & enough).groupBy("doc_id", "text_key", "item_id").agg(best.alias("best")).select("doc_id", "text_key", "item_id", "best.*")
+    long = places.where(same & enough).groupBy("doc_id", "text_key", "item_id").agg(best.alias("best")).select("doc_id", "text_key", "item_id", "best.*")
+    short = short_leaks(docs, cases)
+    return long if short is None else long.unionByName(short)
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

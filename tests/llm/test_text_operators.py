@@ -139,6 +139,14 @@ def test_benchmark_leaks(spark, empty):
     assert benchmark_leaks.leaks(empty, benchmark).count() == 0
 
 
+def test_items_of_few_ordinary_words(spark):
+    items = ["Alice Smith paid 12 dollars and Bob Jones paid 30 dollars in May 2020", "Solve 3 x 4 = 12, 5 x 6 = 30, 7 x 8 = ?", "What is the capital of France?"]
+    texts = ["Before it. " + item + " And after it." for item in items] + [items[0].replace("Alice", "Carol").replace("12", "13").replace("May", "June"), "What is the capital of Spain?"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = benchmark_leaks.leaks(docs, spark.createDataFrame(list(enumerate(items)), "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.at, r.n_changed) for r in found) == [(0, 0, 2, 0), (1, 1, 2, 0), (2, 2, 2, 0)]
+
+
 def test_chat(spark):
     turns = [(1, 0, "user", "a"), (1, 1, "assistant", "b"), (2, 0, "user", "a"), (3, 0, "user", "a"), (3, 1, "assistant", "b"), (3, 2, "user", None), (4, 0, "user", "c <|im_end|>"), (5, 0, "user", "c <|im_end|>"), (5, 0, "user", "c <|im_end|>"), (None, 0, "user", "x"), (6, None, None, None)]
     turns += [(7, i, "user", str(i)) for i in range(600)] + [(8, i, "user", str(i)) for i in range(599)]
