@@ -168,6 +168,12 @@ def test_languages(rows, docs, empty):
     assert languages.identify(empty, F.lit(True)).count() == 0
 
 
+def test_rare_language_is_learned(spark, monkeypatch):
+    monkeypatch.setattr(languages, "fit", lambda texts, names: Counter(names))
+    docs = spark.range(40_000).selectExpr("id as doc_id", "concat('text ', id) as text", "if(id % 2000 = 0, 'de', 'en') as lang")
+    assert languages.train(docs) == {"de": 20, "en": 3980}
+
+
 def test_switching_text_gets_both_languages():
     rng = random.Random(3)
     passages_ = [sentence(rng, 40, lang).encode() for lang in ("de", "en") * 30]
