@@ -3,8 +3,10 @@
 Every document is sampled for seeds: runs of five words whose hash is the least
 of those in some window, so that documents that share enough words in a row share
 a seed. Each seed is matched with its first document only, so common passages
-cost no more than their length. Matches of two documents that lie in the same
-order are chained, and the chains are aligned word by word.
+cost no more than their length. That document may hold no more than one common
+line of a passage. So every run of 50 words that documents share is matched too,
+with the first document that holds all of it. Matches of two documents that lie
+in the same order are chained, and the chains are aligned word by word.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.words import hashed_words, portions, words
+from riskloom.llm.words import hashed_words, mix_bits, portions, words
 from riskloom.session import ensure_checkpoint_dir, ship_library
 
 SEED_WORDS = 5
@@ -28,6 +30,32 @@ LEAST_WORDS = 50
 LEAST_SIMILARITY = 0.8
 
 
+def run_hashes(found: np.ndarray, n: int) -> np.ndarray:
+    """Hash of the ``n`` words from each word on, from two overlapping halves."""
+    size, out = 1, found
+    while 2 * size <= n:
+        out, size = mix_bits(out[:-size] * np.uint64(0x9E3779B97F4A7C15) + out[size:]), 2 * size
+    return mix_bits(out[: len(found) - n + 1] * np.uint64(0xD6E8FEB86659FD93) + out[n - size :])
+
+
+def long_runs(texts: list[bytes | None], n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text number, first word, anchor and hash of every run of ``n_words`` words.
+
+    The anchor is the least hash of the shorter runs inside, so that equal runs have
+    equal anchors and neighbouring runs mostly share one.
+    """
+    number, found = hashed_words(texts)
+    n = len(found) - n_words + 1
+    if n < 1:
+        return number[:0], number[:0], found[:0], found[:0]
+    window = min(WINDOW, 1 << (n_words.bit_length() - 1))
+    anchor, step = run_hashes(found, n_words - window + 1), 1
+    while step < window:
+        anchor, step = np.minimum(anchor[:-step], anchor[step:]), 2 * step
+    whole = np.flatnonzero(number[:n] == number[n_words - 1 :])
+    return number[whole], whole - np.searchsorted(number, number[whole]), anchor[whole], run_hashes(found, n_words)[whole]
+
+
 def seeds(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text number, first word and hash of each seed, in order."""
     number, found = hashed_words(texts)
@@ -77,6 +105,25 @@ def seed_table(docs: DataFrame) -> DataFrame:
     return docs.select(F.xxhash64("doc_id", "text").alias("text_key"), "text").mapInArrow(run, "seed long, text_key long, at int, first boolean")
 
 
+def long_run_table(docs: DataFrame, n_words: int) -> DataFrame:
+    """Columns (seed, text_key, at) of the runs of ``n_words`` words whose anchor is in several texts."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, keys = batch["text"].cast(pa.binary()).to_pylist(), batch["text_key"].to_numpy()
+            for a, b in portions([len(t or b"") for t in texts]):
+                number, at, anchor, seed = long_runs(texts[a:b], n_words)
+                begins = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (number[1:] != number[:-1]))[: len(at)])
+                # With the anchor's 64 bits, 32 are enough to tell runs apart.
+                marks = pa.ListArray.from_arrays(pa.array(np.append(begins, len(at)).astype(np.int32)), pa.array(seed.astype(np.uint32).view(np.int32)))
+                yield pa.RecordBatch.from_arrays([pa.array(anchor[begins].view(np.int64)), pa.array(keys[a:b][number[begins]]), pa.array(at[begins].astype(np.int32)), marks], names=["anchor", "text_key", "at", "marks"])
+
+    found = docs.select(F.xxhash64("doc_id", "text").alias("text_key"), "text").mapInArrow(run, "anchor long, text_key long, at int, marks array<int>")
+    repeated = found.groupBy("anchor").agg(F.min("text_key").alias("least"), F.max("text_key").alias("last")).where("least < last").select("anchor")
+    each = found.join(repeated, "anchor").select("anchor", "text_key", "at", F.posexplode("marks").alias("i", "mark"))
+    return each.select(F.xxhash64("anchor", "mark").alias("seed"), "text_key", (F.col("at") + F.col("i")).alias("at"))
+
+
 class Fenwick:
     """Greatest value up to a place, with the item it came from."""
 
@@ -97,7 +144,7 @@ class Fenwick:
         return found
 
 
-def chains(p: np.ndarray, q: np.ndarray, gap_cost: float = 0.2) -> list[tuple[int, int, int, int]]:
+def chains(p: np.ndarray, q: np.ndarray, gap_cost: float = 0.2, seed_words: int = SEED_WORDS) -> list[tuple[int, int, int, int]]:
     """Ordered chains of matches (p, q) as (first p, end of p, first q, end of q).
 
     Matches at a constant distance that are close together are one block. A block
@@ -109,7 +156,7 @@ def chains(p: np.ndarray, q: np.ndarray, gap_cost: float = 0.2) -> list[tuple[in
     p, q, shift = p[order], q[order], shift[order]
     begins = np.flatnonzero(np.append(True, (shift[1:] != shift[:-1]) | (p[1:] - p[:-1] > MOST_GAP)))
     ends = np.append(begins[1:], len(p)) - 1
-    blocks = sorted(zip(p[begins].tolist(), (p[ends] + SEED_WORDS).tolist(), q[begins].tolist(), (q[ends] + SEED_WORDS).tolist()))
+    blocks = sorted(zip(p[begins].tolist(), (p[ends] + seed_words).tolist(), q[begins].tolist(), (q[ends] + seed_words).tolist()))
     if len(blocks) == 1:
         return blocks
     places = sorted({b[3] for b in blocks} | {b[2] for b in blocks})
@@ -137,8 +184,9 @@ def chains(p: np.ndarray, q: np.ndarray, gap_cost: float = 0.2) -> list[tuple[in
     return out
 
 
-def chain_table(matches: DataFrame) -> DataFrame:
-    """Columns (text_key, other_key, at, end, other_at, other_end), one row per chain of two documents' matches."""
+def chain_table(matches: DataFrame, seed_words: int = SEED_WORDS) -> DataFrame:
+    """Columns (text_key, other_key, at, end, other_at, other_end), one row per chain of two documents' matches of ``seed_words`` words."""
+    least = LEAST_WORDS - 2 * (WINDOW + SEED_WORDS)
     names = ["text_key", "other_key", "at", "end", "other_at", "other_end"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,9 +196,9 @@ def chain_table(matches: DataFrame) -> DataFrame:
             cuts = np.flatnonzero((rows[1:, :2] != rows[:-1, :2]).any(axis=1)) + 1
             begins, ends = np.append(0, cuts), np.append(cuts, len(rows))
             # Seeds lie close together: few or close matches can't belong to a long passage.
-            wide = (ends - begins > 1) & (rows[ends - 1, 2] - rows[begins, 2] >= LEAST_WORDS - 2 * (WINDOW + SEED_WORDS))
-            out = [(*rows[a, :2].tolist(), *c) for a, b in zip(begins[wide].tolist(), ends[wide].tolist()) for c in chains(rows[a:b, 2], rows[a:b, 3])]
-            out = np.array([(x[0], x[1], x[2], x[3], x[4], x[5]) for x in out if x[3] - x[2] >= LEAST_WORDS - 2 * (WINDOW + SEED_WORDS)], np.int64).reshape(-1, 6)
+            wide = rows[ends - 1, 2] - rows[begins, 2] + seed_words >= least + SEED_WORDS
+            out = [(*rows[a, :2].tolist(), *c) for a, b in zip(begins[wide].tolist(), ends[wide].tolist()) for c in chains(rows[a:b, 2], rows[a:b, 3], seed_words=seed_words)]
+            out = np.array([(x[0], x[1], x[2], x[3], x[4], x[5]) for x in out if x[3] - x[2] >= least], np.int64).reshape(-1, 6)
             return pa.RecordBatch.from_arrays([pa.array(c) for c in out.T.copy()], names=names)
 
         for batch in batches:
@@ -217,7 +265,10 @@ def shared_passages(docs: DataFrame, least_words: int = LEAST_WORDS, least_simil
     found = seed_table(docs)
     firsts = found.groupBy("seed").agg(F.min("text_key").alias("other_key"), F.max("text_key").alias("last"), F.expr("min_by(at, text_key) filter (where first)").alias("other_at"))
     matches = found.join(firsts.where("other_key < last").drop("last"), "seed").where("text_key != other_key").select("text_key", "other_key", "at", "other_at")
-    linked = chain_table(matches).distinct().checkpoint()
+    runs = long_run_table(docs, least_words).checkpoint()
+    holders = runs.groupBy("seed").agg(F.min(F.struct("text_key", "at")).alias("other"))
+    whole = runs.join(holders, "seed").where("text_key != other.text_key").select("text_key", F.col("other.text_key").alias("other_key"), "at", F.col("other.at").alias("other_at"))
+    linked = chain_table(matches).union(chain_table(whole, least_words)).distinct().checkpoint()
     margin = MOST_GAP
     side = lambda key, at, end, mine: F.struct(F.col(key).alias("key"), F.greatest(F.col(at) - margin, F.lit(0)).alias("from"), (F.col(end) + margin).alias("to"), F.lit(mine).alias("mine"))
     chain = F.struct(*linked.columns)

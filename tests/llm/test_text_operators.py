@@ -227,6 +227,19 @@ def test_passages(rows, docs, empty):
     assert passages.shared_passages(empty).count() == 0
 
 
+def test_passages_of_common_lines(spark):
+    rng = random.Random(8)
+    docs, shared = [], []
+    for _ in range(40):
+        lines = [sentence(rng, 30) for _ in range(2)]
+        docs += [sentence(rng, 20) + " " + line + " " + sentence(rng, 20) for line in lines for _ in range(6)]
+        shared.append({len(docs), len(docs) + 1})
+        docs += [sentence(rng, 20) + " " + " ".join(lines) + " " + sentence(rng, 20) for _ in range(2)]
+    found = passages.shared_passages(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")).collect()
+    pairs = [{r.doc_id, r.other_doc_id} for r in found if r.n_words >= 60]
+    assert [p for p in shared if p not in pairs] == []
+
+
 def test_changed_passage_is_one_chain():
     rng = random.Random(6)
     a = sentence(rng, 120).split()
