@@ -38,6 +38,27 @@ def run_hashes(found: np.ndarray, n: int) -> np.ndarray:
     return mix_bits(out[: len(found) - n + 1] * np.uint64(0xD6E8FEB86659FD93) + out[n - size :])
 
 
+def numbered(number: np.ndarray, at: np.ndarray, seed: np.ndarray) -> np.ndarray:
+    """The hashes; where one soon comes again in a text, with its running number added.
+
+    So the n-th repeat of a phrase matches the n-th one elsewhere. Numbers begin anew
+    after 64, so that a longer repetition also matches a shorter one to its end.
+    """
+    again, part = np.zeros(len(seed), dtype=bool), np.zeros(len(seed), dtype=bool)
+    for d in range(1, min(WINDOW + 1, len(seed))):
+        same = (seed[d:] == seed[:-d]) & (number[d:] == number[:-d]) & (at[d:] - at[:-d] <= WINDOW)
+        again[d:] |= same
+        part[d:] |= same
+        part[:-d] |= same
+    places = np.flatnonzero(part)
+    places = places[np.lexsort((places, seed[places], number[places]))]
+    order = np.arange(len(places))
+    n = order - np.maximum.accumulate(np.where(again[places], 0, order))
+    out = seed.copy()
+    out[places] += (n % 64).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return out
+
+
 def long_runs(texts: list[bytes | None], n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Text number, first word, anchor and hash of every run of ``n_words`` words.
 
@@ -53,7 +74,8 @@ def long_runs(texts: list[bytes | None], n_words: int) -> tuple[np.ndarray, np.n
     while step < window:
         anchor, step = np.minimum(anchor[:-step], anchor[step:]), 2 * step
     whole = np.flatnonzero(number[:n] == number[n_words - 1 :])
-    return number[whole], whole - np.searchsorted(number, number[whole]), anchor[whole], run_hashes(found, n_words)[whole]
+    at = whole - np.searchsorted(number, number[whole])
+    return number[whole], at, anchor[whole], numbered(number[whole], at, run_hashes(found, n_words)[whole])
 
 
 def seeds(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -83,10 +105,8 @@ def seeds(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray
                     moved[step:] = level[:-step]
             level, step = pick(level, moved), step * 2
     chosen = np.flatnonzero((level == runs) & whole)
-    # Of a run that repeats itself at once, the first is enough.
-    chosen = chosen[np.append(True, (runs[chosen][1:] != runs[chosen][:-1]) | (number[chosen][1:] != number[chosen][:-1]))[: len(chosen)]]
     begins = np.searchsorted(number, number[chosen])
-    return number[chosen], chosen - begins, runs[chosen]
+    return number[chosen], chosen - begins, numbered(number[chosen], chosen - begins, runs[chosen])
 
 
 def seed_table(docs: DataFrame) -> DataFrame:

@@ -240,6 +240,17 @@ def test_passages_of_common_lines(spark):
     assert [p for p in shared if p not in pairs] == []
 
 
+@pytest.mark.parametrize("length", [1, 2, 7, 15])
+def test_repeated_phrase_is_one_chain(length):
+    rng = random.Random(length)
+    phrase = [f"w{i}" for i in range(length)] * 100
+    texts = [(sentence(rng, n) + " " + " ".join(phrase[:100]) + " " + sentence(rng, 20)).encode() for n in (30, 45)]
+    number, at, seed = passages.seeds(texts)
+    where = {s: p for n, p, s in zip(number, at, seed) if n == 0}
+    pairs = np.array([(p, where[s]) for n, p, s in zip(number, at, seed) if n == 1 and s in where])
+    assert max(end - begin for begin, end, _, _ in passages.chains(pairs[:, 0], pairs[:, 1])) > 60
+
+
 def test_changed_passage_is_one_chain():
     rng = random.Random(6)
     a = sentence(rng, 120).split()
