@@ -14,12 +14,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.words import words
+from riskloom.operators.joins import bounded_broadcast
 
 BUCKETS = 1 << 14
 #: Documents whose ratio is below this are dropped.
 LEAST_RATIO = -0.1
-#: Trusted documents that are counted, at most: those with the smallest hashes of their ids.
-TRUSTED_ROWS = 100_000
 SYMBOLS = "#*$%&|<>"
 LEAST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
@@ -73,7 +72,7 @@ def measured(docs: DataFrame) -> DataFrame:
     return out.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", F.expr(COVERED).alias("n_repeat_words"), "grams")
 
 
-def judge(docs: DataFrame, trusted: DataFrame, least_ratio: float = LEAST_RATIO, trusted_rows: int = TRUSTED_ROWS) -> DataFrame:
+def judge(docs: DataFrame, trusted: DataFrame, least_ratio: float = LEAST_RATIO) -> DataFrame:
     """Every row's counts, ``base_failed``, ``ratio`` and ``kept``.
 
     ``trusted`` has the doc_ids of documents that show what is wanted. A text
@@ -83,11 +82,11 @@ def judge(docs: DataFrame, trusted: DataFrame, least_ratio: float = LEAST_RATIO,
     empty texts fail. Texts are read twice, first for the multinomials.
     """
     hashed = HashingTF(numFeatures=BUCKETS, inputCol="grams", outputCol="features").transform(measured(docs))
-    ids = trusted.select("doc_id").where("doc_id is not null").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(trusted_rows)
-    marked = hashed.select("doc_id", "features").join(F.broadcast(ids.withColumn("trusted", F.lit(True))), "doc_id", "left")
+    ids = bounded_broadcast(trusted.select("doc_id").where("doc_id is not null").distinct().withColumn("trusted", F.lit(True)))
+    marked = hashed.select("doc_id", "features").join(ids, "doc_id", "left")
     # All documents make up class 0; the trusted ones are counted once more as class 1.
     labels = F.when(F.col("trusted"), F.array(F.lit(0.0), F.lit(1.0))).otherwise(F.array(F.lit(0.0)))
-    if docs.select("doc_id").join(F.broadcast(ids), "doc_id", "left_semi").isEmpty():
+    if docs.select("doc_id").join(ids, "doc_id", "left_semi").isEmpty():
         scored = hashed.withColumn("ratio", F.lit(0.0))
     else:
         model = NaiveBayes(smoothing=1.0).fit(marked.select("features", F.explode(labels).alias("label")))

@@ -205,6 +205,11 @@ def test_rules(rows, docs, empty):
     assert quality_rules.judge(empty, docs).count() == 0
 
 
+def test_all_trusted_documents_count(spark):
+    docs = spark.range(100_500).selectExpr("id as doc_id", "concat('w', id) as text")
+    assert quality_rules.judge(docs, docs).where("ratio != 0").count() == 0
+
+
 def test_defect_counts(spark):
     docs = spark.createDataFrame([(1, "a#b <c>\nline one\n\nline one\n \t\n\nline one\nother|")], "doc_id long, text string")
     got = quality_rules.measured(docs).first()
