@@ -22,6 +22,8 @@ WINDOW = 8
 LITERALS = 3
 #: Words of an item, or all of a shorter one, that a document must repeat.
 LEAST_WORDS = 13
+#: Items with fewer words occur by chance and match nothing.
+SHORTEST_ITEM = 4
 
 UNITS = (
     "mm cm m km in ft yd mi mg g kg t oz lb lbs ml l s sec min h hr hrs ms hz khz mhz ghz kb mb gb tb "
@@ -56,14 +58,16 @@ def windows(texts: DataFrame, *keys: str) -> DataFrame:
             later = f"slice({name}, {step + 1}, size({name}))"
             out = out.withColumn(name, F.expr(f"zip_with(slice({name}, 1, greatest(size({name}) - {step}, 0)), {later}, (a, b) -> {both})"))
         step *= 2
-    out = out.withColumn("template", F.expr(f"transform(template, (x, i) -> if(get(literals, i) >= {LITERALS}, x, xxhash64(slice(tokens, i + 1, {WINDOW}))))"))
     # The outer form keeps Spark from filtering by the windows' number first, which would compute them twice.
-    return out.select(*keys, "tokens", F.posexplode_outer("template").alias("at", "template"))
+    rows = out.select(*keys, "tokens", F.posexplode_outer(F.arrays_zip("template", "literals")).alias("at", "window"))
+    # Chosen row by row: inside a lambda over the array, Spark would compute all literals anew for every window.
+    literal = F.xxhash64(F.slice("tokens", F.col("at") + 1, F.lit(WINDOW)))
+    return rows.select(*keys, "tokens", "at", F.when(F.col("window.literals") < LITERALS, literal).otherwise(F.col("window.template")).alias("template"))
 
 
 def short_leaks(docs: DataFrame, cases: DataFrame) -> DataFrame | None:
     """Items with fewer words than a window, where documents repeat all their words; None if there are no such items."""
-    items = cases.select("item_id", tokens()).where(F.size("tokens").between(1, WINDOW - 1))
+    items = cases.select("item_id", tokens()).where(F.size("tokens").between(SHORTEST_ITEM, WINDOW - 1))
     items = items.select("item_id", F.size("tokens").alias("item_words"), F.xxhash64("tokens").alias("run")).distinct()
     sizes = sorted(r[0] for r in items.select("item_words").distinct().collect())
     if not sizes:
@@ -83,8 +87,8 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     and digits only, or of where it would be; ``n_changed`` is the number of
     values that differ from the item's. A document must repeat 13 words of an
     item, or all of a shorter one, whatever its punctuation. Items under
-    8 words match only with all their words unchanged. Items
-    also match in lower case. Null and empty texts match nothing; repeated rows
+    8 words match only with all their words unchanged, and those under 4 match
+    nothing. Items also match in lower case. Null and empty texts match nothing; repeated rows
     are reported once.
     """
     ensure_checkpoint_dir(docs.sparkSession)

@@ -6,6 +6,7 @@ import itertools
 import math
 import random
 import re
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -147,6 +148,17 @@ def test_items_of_few_ordinary_words(spark):
     assert sorted((r.doc_id, r.item_id, r.at, r.n_changed) for r in found) == [(0, 0, 2, 0), (1, 1, 2, 0), (2, 2, 2, 0)]
 
 
+def test_leaks_in_a_very_long_text(spark):
+    rng = random.Random(9)
+    item = "Anna buys 12 red apples for 30 cents each and sells 12 of them again to a friend before the long winter begins"
+    long = sentence(rng, 100_000) + " " + item.replace("12", "31") + " " + sentence(rng, 50)
+    docs = spark.createDataFrame([(1, long), (2, sentence(rng, 2000))], "doc_id long, text string")
+    began = time.monotonic()
+    found = benchmark_leaks.leaks(docs, spark.createDataFrame([(7, item), (8, "of and")], "item_id long, text string")).collect()
+    assert [(r.doc_id, r.item_id) for r in found] == [(1, 7)]
+    assert time.monotonic() - began < 60  # minutes, if time grew with the square of the length
+
+
 def test_chat(spark):
     turns = [(1, 0, "user", "a"), (1, 1, "assistant", "b"), (2, 0, "user", "a"), (3, 0, "user", "a"), (3, 1, "assistant", "b"), (3, 2, "user", None), (4, 0, "user", "c <|im_end|>"), (5, 0, "user", "c <|im_end|>"), (5, 0, "user", "c <|im_end|>"), (None, 0, "user", "x"), (6, None, None, None)]
     turns += [(7, i, "user", str(i)) for i in range(600)] + [(8, i, "user", str(i)) for i in range(599)]
