@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.llm import benchmark_leaks, chat, hidden_markov, languages, mixing, near_copies, passages, quality_rules, urls, weak_labels
+from riskloom.llm import (
+    benchmark_leaks, chat, filter_audit, hidden_markov, languages, mixing, near_copies, passages, quality_rules, shingle_join, urls, weak_labels,
+)
 
 
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -67,3 +69,13 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
 def text_likelihoods(spark: SparkSession, root: str) -> DataFrame:
     """Each document's probability under two language models trained on nine tenths of the documents."""
     return hidden_markov.score(table(spark, root, "documents"), remainder(10) == 0)
+
+
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return shingle_join.similar_groups(table(spark, root, "documents"), size=3, percent=90)
+
+
+def filter_outcomes(spark: SparkSession, root: str) -> DataFrame:
+    """What five document filters remove from each source, in every order."""
+    return filter_audit.audit(table(spark, root, "documents"), table(spark, root, "labels"))

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.words import hashed_words, mix_bits, portions, words
+from riskloom.llm.words import hashed_words, portions, run_hashes, words
 from riskloom.session import ensure_checkpoint_dir, ship_library
 
 SEED_WORDS = 5
@@ -30,14 +30,6 @@ LEAST_WORDS = 50
 LEAST_SIMILARITY = 0.8
 
 
-def run_hashes(found: np.ndarray, n: int) -> np.ndarray:
-    """Hash of the ``n`` words from each word on, from two overlapping halves."""
-    size, out = 1, found
-    while 2 * size <= n:
-        out, size = mix_bits(out[:-size] * np.uint64(0x9E3779B97F4A7C15) + out[size:]), 2 * size
-    return mix_bits(out[: len(found) - n + 1] * np.uint64(0xD6E8FEB86659FD93) + out[n - size :])
-
-
 def numbered(number: np.ndarray, at: np.ndarray, seed: np.ndarray) -> np.ndarray:
     """The hashes; where one soon comes again in a text, with its running number added.
 

@@ -12,6 +12,7 @@ import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+SPACES = " \t\n\x0b\x0c\r"
 GAP = r"[\x20\x09-\x0D]+"
 
 #: Bytes of text that are hashed at once; bounds the memory of a task whatever a text's length.
@@ -94,6 +95,14 @@ def hashed_words(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(number), np.concatenate(hashes)
 
 
+def run_hashes(found: np.ndarray, n: int) -> np.ndarray:
+    """Hash of the ``n`` words from each word on, from two overlapping halves."""
+    size, out = 1, found
+    while 2 * size <= n:
+        out, size = mix_bits(out[:-size] * np.uint64(0x9E3779B97F4A7C15) + out[size:]), 2 * size
+    return mix_bits(out[: max(len(found) - n + 1, 0)] * np.uint64(0xD6E8FEB86659FD93) + out[n - size :])
+
+
 def portions(sizes: list[int], most: int = 4 * BLOCK_BYTES) -> Iterator[tuple[int, int]]:
     """Ranges of texts with at most ``most`` bytes together; a longer text stands alone."""
     start = total = 0
