@@ -55,7 +55,7 @@ select part, filter_order, step,
     coalesce(sum(n) filter (mask = bit), 0)::bigint as unique_fails,
     coalesce(sum(good) filter (mask & bit > 0 and mask & earlier = 0), 0)::bigint as good_lost,
     coalesce(sum(toxic) filter (mask & bit > 0 and mask & earlier = 0), 0)::bigint as toxic_lost,
-    coalesce(sum(n * 120 // bit_count(mask)) filter (mask & bit > 0), 0)::bigint as shapley
+    coalesce(sum(n * 120 // greatest(bit_count(mask), 1)) filter (mask & bit > 0), 0)::bigint as shapley
 from counted, steps group by all
 """
 
