@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.llm.words import unused
 from riskloom.operators.joins import bounded_broadcast
 from riskloom.session import ensure_checkpoint_dir
 
@@ -123,6 +124,7 @@ def leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that repeat no benchmark item."""
-    leaking = leaks(docs, benchmark).select(F.col("text_key").alias("_text_key")).distinct()
-    return docs.withColumn("_text_key", F.xxhash64("doc_id", "text")).join(leaking, "_text_key", "left_anti").select(docs.columns)
+    """The documents that repeat no benchmark item. Null and empty texts and repeated rows stay."""
+    key = unused(docs, "text_key")
+    leaking = leaks(docs.select("doc_id", "text"), benchmark).select(F.col("text_key").alias(key)).distinct()
+    return docs.withColumn(key, F.xxhash64("doc_id", "text")).join(leaking, key, "left_anti").select(docs.columns)

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.components import components
+from riskloom.llm.words import unused
 from riskloom.session import ensure_checkpoint_dir, ship_library
 
 SHINGLE_WORDS = 3
@@ -139,8 +140,11 @@ def near_copy_groups(docs: DataFrame, size: int = SHINGLE_WORDS, radius: int = R
 
 
 def keep_one(docs: DataFrame, size: int = SHINGLE_WORDS, radius: int = RADIUS) -> DataFrame:
-    """One row of each group of near copies: the one with the smallest doc_id."""
-    groups = near_copy_groups(docs, size, radius).where("text_key = component_key")
-    kept = groups.select(F.col("component_key").alias("_text_key")).distinct()
-    rows = docs.withColumn("_text_key", F.xxhash64("doc_id", "text")).dropDuplicates(["_text_key"])
-    return rows.join(kept, "_text_key", "left_semi").select(docs.columns)
+    """One row of each group of near copies: the one with the smallest doc_id.
+
+    Null and empty texts are one group. Of rows that repeat id and text, one stays.
+    """
+    key = unused(docs, "text_key")
+    kept = near_copy_groups(docs, size, radius).where("text_key = component_key").select(F.col("component_key").alias(key)).distinct()
+    rows = docs.withColumn(key, F.xxhash64("doc_id", "text")).join(kept, key, "left_semi")
+    return rows.dropDuplicates([key]).select(docs.columns)

@@ -1,12 +1,14 @@
 """Long passages that documents share, also with small changes.
 
 Every document is sampled for seeds: runs of five words whose hash is the least
-of those in some window, so that documents that share enough words in a row share
-a seed. Each seed is matched with its first document only, so common passages
-cost no more than their length. That document may hold no more than one common
-line of a passage. So every run of 50 words that documents share is matched too,
-with the first document that holds all of it. Matches of two documents that lie
-in the same order are chained, and the chains are aligned word by word.
+of those in some window, so that twelve equal words in a row share a seed. Each
+seed is matched with its first document only, so common passages cost no more than
+their length. Matches of two documents that lie in the same order are chained, and
+the words around each chain are aligned.
+
+A passage can be made of common lines that each have another first document. Where
+no chain explains 50 words that are covered by matches, all runs of 50 words are
+matched as well, each with the first document that holds all of it.
 """
 
 from __future__ import annotations
@@ -18,13 +20,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.words import hashed_words, portions, run_hashes, words
-from riskloom.session import ensure_checkpoint_dir, ship_library
+from riskloom.llm.words import hashed_words, portions, run_hashes, unused
+from riskloom.operators.joins import bounded_broadcast
+from riskloom.session import ensure_checkpoint_dir, materialize, ship_library
 
 SEED_WORDS = 5
-#: Runs of words in a window, a power of two: 20 equal words in a row share a seed.
-WINDOW = 16
-#: Words between two matches of a chain, at most.
+#: Runs of words in a window, a power of two.
+WINDOW = 8
+#: Words of a phrase whose repeats are numbered, at most.
+PHRASE = 16
+#: Words between two matches of a chain, at most, and words around a chain that are aligned.
 MOST_GAP = 40
 LEAST_WORDS = 50
 LEAST_SIMILARITY = 0.8
@@ -37,8 +42,8 @@ def numbered(number: np.ndarray, at: np.ndarray, seed: np.ndarray) -> np.ndarray
     after 64, so that a longer repetition also matches a shorter one to its end.
     """
     again, part = np.zeros(len(seed), dtype=bool), np.zeros(len(seed), dtype=bool)
-    for d in range(1, min(WINDOW + 1, len(seed))):
-        same = (seed[d:] == seed[:-d]) & (number[d:] == number[:-d]) & (at[d:] - at[:-d] <= WINDOW)
+    for d in range(1, min(PHRASE + 1, len(seed))):
+        same = (seed[d:] == seed[:-d]) & (number[d:] == number[:-d]) & (at[d:] - at[:-d] <= PHRASE)
         again[d:] |= same
         part[d:] |= same
         part[:-d] |= same
@@ -51,89 +56,51 @@ def numbered(number: np.ndarray, at: np.ndarray, seed: np.ndarray) -> np.ndarray
     return out
 
 
-def long_runs(texts: list[bytes | None], n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Text number, first word, anchor and hash of every run of ``n_words`` words.
-
-    The anchor is the least hash of the shorter runs inside, so that equal runs have
-    equal anchors and neighbouring runs mostly share one.
-    """
-    number, found = hashed_words(texts)
-    n = len(found) - n_words + 1
-    if n < 1:
-        return number[:0], number[:0], found[:0], found[:0]
-    window = min(WINDOW, 1 << (n_words.bit_length() - 1))
-    anchor, step = run_hashes(found, n_words - window + 1), 1
-    while step < window:
-        anchor, step = np.minimum(anchor[:-step], anchor[step:]), 2 * step
-    whole = np.flatnonzero(number[:n] == number[n_words - 1 :])
-    at = whole - np.searchsorted(number, number[whole])
-    return number[whole], at, anchor[whole], numbered(number[whole], at, run_hashes(found, n_words)[whole])
-
-
 def seeds(texts: list[bytes | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text number, first word and hash of each seed, in order."""
     number, found = hashed_words(texts)
     n = len(found) - SEED_WORDS + 1
     if n < 1:
         return number[:0], number[:0], found[:0]
-    runs = np.zeros(n, np.uint64)
-    for i in range(SEED_WORDS):
-        runs = runs * np.uint64(0xBF58476D1CE4E5B9 | 1) + found[i : i + n]
-    runs ^= runs >> np.uint64(31)
-    runs *= np.uint64(0x94D049BB133111EB)
-    runs ^= runs >> np.uint64(29)
-    whole = number[:n] == number[SEED_WORDS - 1 :]
+    runs, whole = run_hashes(found, SEED_WORDS), number[:n] == number[SEED_WORDS - 1 :]
     # The greatest of the windows' least values is a run's own if it is the least of a window.
     top = np.uint64(2**64 - 1)
     level = np.where(whole, runs, top)
-    for pad, pick in (((0, 1), np.minimum), ((1, 0), np.maximum)):
+    for pick in (np.minimum, np.maximum):
         step = 1
         while step < WINDOW:
             moved = np.full(len(level), top if pick is np.minimum else np.uint64(0))
-            if step < len(level):
-                if pad[1]:
-                    moved[:-step] = level[step:]
-                else:
-                    moved[step:] = level[:-step]
+            if step < len(level) and pick is np.minimum:
+                moved[:-step] = level[step:]
+            elif step < len(level):
+                moved[step:] = level[:-step]
             level, step = pick(level, moved), step * 2
     chosen = np.flatnonzero((level == runs) & whole)
-    begins = np.searchsorted(number, number[chosen])
-    return number[chosen], chosen - begins, numbered(number[chosen], chosen - begins, runs[chosen])
+    at = chosen - np.searchsorted(number, number[chosen])
+    return number[chosen], at, numbered(number[chosen], at, runs[chosen])
 
 
-def seed_table(docs: DataFrame) -> DataFrame:
-    """Columns (seed, text_key, at, first): ``first`` marks a seed's first place in a text."""
+def seed_table(texts: DataFrame) -> DataFrame:
+    """Columns (seed, text_key, at); ``at`` is -1 - the place where a text has had the seed before."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, keys = batch["text"].cast(pa.binary()).to_pylist(), batch["text_key"].to_numpy()
-            for a, b in portions([len(t or b"") for t in texts]):
-                number, at, seed = seeds(texts[a:b])
+            data, keys = batch["text"].cast(pa.binary()).to_pylist(), batch["text_key"].to_numpy()
+            for a, b in portions([len(t or b"") for t in data]):
+                number, at, seed = seeds(data[a:b])
                 order = np.lexsort((at, seed, number))
-                first = np.ones(len(order), dtype=bool)
-                first[order[1:]] = (seed[order[1:]] != seed[order[:-1]]) | (number[order[1:]] != number[order[:-1]])
-                yield pa.RecordBatch.from_arrays([pa.array(seed.view(np.int64)), pa.array(keys[a:b][number]), pa.array(at.astype(np.int32)), pa.array(first)], names=["seed", "text_key", "at", "first"])
-
-    return docs.select(F.xxhash64("doc_id", "text").alias("text_key"), "text").mapInArrow(run, "seed long, text_key long, at int, first boolean")
+                again = order[1:][(seed[order[1:]] == seed[order[:-1]]) & (number[order[1:]] == number[order[:-1]])]
+                at[again] = -1 - at[again]
+                yield pa.RecordBatch.from_arrays([pa.array(seed.view(np.int64)), pa.array(keys[a:b][number]), pa.array(at.astype(np.int32))], names=["seed", "text_key", "at"])
 
+    return texts.mapInArrow(run, "seed long, text_key long, at int")
 
-def long_run_table(docs: DataFrame, n_words: int) -> DataFrame:
-    """Columns (seed, text_key, at) of the runs of ``n_words`` words whose anchor is in several texts."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts, keys = batch["text"].cast(pa.binary()).to_pylist(), batch["text_key"].to_numpy()
-            for a, b in portions([len(t or b"") for t in texts]):
-                number, at, anchor, seed = long_runs(texts[a:b], n_words)
-                begins = np.flatnonzero(np.append(True, (anchor[1:] != anchor[:-1]) | (number[1:] != number[:-1]))[: len(at)])
-                # With the anchor's 64 bits, 32 are enough to tell runs apart.
-                marks = pa.ListArray.from_arrays(pa.array(np.append(begins, len(at)).astype(np.int32)), pa.array(seed.astype(np.uint32).view(np.int32)))
-                yield pa.RecordBatch.from_arrays([pa.array(anchor[begins].view(np.int64)), pa.array(keys[a:b][number[begins]]), pa.array(at[begins].astype(np.int32)), marks], names=["anchor", "text_key", "at", "marks"])
 
-    found = docs.select(F.xxhash64("doc_id", "text").alias("text_key"), "text").mapInArrow(run, "anchor long, text_key long, at int, marks array<int>")
-    repeated = found.groupBy("anchor").agg(F.min("text_key").alias("least"), F.max("text_key").alias("last")).where("least < last").select("anchor")
-    each = found.join(repeated, "anchor").select("anchor", "text_key", "at", F.posexplode("marks").alias("i", "mark"))
-    return each.select(F.xxhash64("anchor", "mark").alias("seed"), "text_key", (F.col("at") + F.col("i")).alias("at"))
+def first_matches(found: DataFrame) -> DataFrame:
+    """Columns (text_key, other_key, at, other_at): each seed with its place in the first text that has it."""
+    firsts = found.groupBy("seed").agg(F.min("text_key").alias("other_key"), F.max("text_key").alias("last"), F.expr("min_by(at, text_key) filter (where at >= 0)").alias("other_at"))
+    shared = found.join(firsts.where("other_key < last").drop("last"), "seed").where("text_key != other_key")
+    return shared.select("text_key", "other_key", F.expr("if(at < 0, -1 - at, at)").alias("at"), "other_at")
 
 
 class Fenwick:
@@ -156,21 +123,13 @@ class Fenwick:
         return found
 
 
-def chains(p: np.ndarray, q: np.ndarray, gap_cost: float = 0.2, seed_words: int = SEED_WORDS) -> list[tuple[int, int, int, int]]:
-    """Ordered chains of matches (p, q) as (first p, end of p, first q, end of q).
+def chained(blocks: list[tuple[int, int, int, int]], gap_cost: float = 0.2) -> list[tuple[int, int, int, int]]:
+    """Ordered chains of blocks (p, end of p, q, end of q), in the same form.
 
-    Matches at a constant distance that are close together are one block. A block
-    follows the best chain that ends before it in both texts, less a cost for
-    each word skipped; a wide gap begins a new chain.
+    A block follows the best chain that ends before it in both texts, less a cost
+    for each word skipped; a wide gap begins a new chain.
     """
-    shift = q - p
-    order = np.lexsort((p, shift))
-    p, q, shift = p[order], q[order], shift[order]
-    begins = np.flatnonzero(np.append(True, (shift[1:] != shift[:-1]) | (p[1:] - p[:-1] > MOST_GAP)))
-    ends = np.append(begins[1:], len(p)) - 1
-    blocks = sorted(zip(p[begins].tolist(), (p[ends] + seed_words).tolist(), q[begins].tolist(), (q[ends] + seed_words).tolist()))
-    if len(blocks) == 1:
-        return blocks
+    blocks = sorted(blocks)
     places = sorted({b[3] for b in blocks} | {b[2] for b in blocks})
     rank = {x: i for i, x in enumerate(places)}
     tree, score, before = Fenwick(len(places)), [0.0] * len(blocks), [-1] * len(blocks)
@@ -196,28 +155,80 @@ def chains(p: np.ndarray, q: np.ndarray, gap_cost: float = 0.2, seed_words: int
     return out
 
 
-def chain_table(matches: DataFrame, seed_words: int = SEED_WORDS) -> DataFrame:
-    """Columns (text_key, other_key, at, end, other_at, other_end), one row per chain of two documents' matches of ``seed_words`` words."""
-    least = LEAST_WORDS - 2 * (WINDOW + SEED_WORDS)
+def chains(group: np.ndarray, p: np.ndarray, q: np.ndarray, seed_words: int = SEED_WORDS) -> np.ndarray:
+    """Rows (group, first p, end of p, first q, end of q): ordered chains of the matches (p, q) within each group.
+
+    Matches at a constant distance that are close together are one block; only
+    groups of several blocks need chaining.
+    """
+    shift = q - p
+    order = np.lexsort((p, shift, group))
+    group, p, q, shift = group[order], p[order], q[order], shift[order]
+    begins = np.flatnonzero(np.append(True, (group[1:] != group[:-1]) | (shift[1:] != shift[:-1]) | (p[1:] - p[:-1] > MOST_GAP))[: len(p)])
+    ends = np.append(begins[1:], len(p)) - 1
+    blocks = np.stack([group[begins], p[begins], p[ends] + seed_words, q[begins], q[ends] + seed_words], axis=1)
+    cuts = np.flatnonzero(np.append(True, blocks[1:, 0] != blocks[:-1, 0])[: len(blocks)])
+    size = np.diff(np.append(cuts, len(blocks)))
+    out = [blocks[cuts[size == 1]]]
+    for a, n in zip(cuts[size > 1].tolist(), size[size > 1].tolist()):
+        found = chained([tuple(b) for b in blocks[a : a + n, 1:].tolist()])
+        out.append(np.array([(blocks[a, 0], *c) for c in found], np.int64).reshape(-1, 5))
+    return np.concatenate(out)
+
+
+def unexplained(text: np.ndarray, at: np.ndarray, found: np.ndarray, n_words: int) -> list[tuple[int, int, int]]:
+    """Ranges (text, first, end) of places from which matches cover ``n_words`` words, but none of the chains ``found`` (text, at, end) does."""
+    order = np.lexsort((at, text))
+    text, at = text[order], at[order]
+    begins = np.flatnonzero(np.append(True, (text[1:] != text[:-1]) | (at[1:] - at[:-1] > WINDOW))[: len(at)])
+    ends = np.append(begins[1:], len(at)) - 1
+    wide = at[ends] + SEED_WORDS - at[begins] >= n_words - 2 * WINDOW
+    found = found[np.lexsort((found[:, 1], found[:, 0]))]
+    out = []
+    for t, first, last in zip(text[begins[wide]].tolist(), at[begins[wide]].tolist(), at[ends[wide]].tolist()):
+        place, end = max(first - WINDOW, 0), last + SEED_WORDS + WINDOW - n_words + 1
+        a, b = np.searchsorted(found[:, 0], [t, t + 1])
+        for _, begin, stop in found[a:b].tolist():
+            if stop - begin < n_words - 2 * WINDOW or begin - WINDOW >= end:
+                continue
+            if begin - WINDOW > place:
+                out.append((t, place, begin - WINDOW))
+            place = max(place, stop + WINDOW - n_words + 1)
+        if place < end:
+            out.append((t, place, end))
+    return out
+
+
+def chain_table(matches: DataFrame, seed_words: int = SEED_WORDS, n_words: int | None = None) -> DataFrame:
+    """Columns (text_key, other_key, at, end, other_at, other_end), one row per chain of two texts' matches.
+
+    With ``n_words`` there are also rows without other_key for the ranges of a text
+    from where so many words are covered, but by no single chain.
+    """
     names = ["text_key", "other_key", "at", "end", "other_at", "other_end"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept = np.zeros((0, 4), np.int64)
 
         def found(rows: np.ndarray) -> pa.RecordBatch:
-            cuts = np.flatnonzero((rows[1:, :2] != rows[:-1, :2]).any(axis=1)) + 1
-            begins, ends = np.append(0, cuts), np.append(cuts, len(rows))
-            # Seeds lie close together: few or close matches can't belong to a long passage.
-            wide = rows[ends - 1, 2] - rows[begins, 2] + seed_words >= least + SEED_WORDS
-            out = [(*rows[a, :2].tolist(), *c) for a, b in zip(begins[wide].tolist(), ends[wide].tolist()) for c in chains(rows[a:b, 2], rows[a:b, 3], seed_words=seed_words)]
-            out = np.array([(x[0], x[1], x[2], x[3], x[4], x[5]) for x in out if x[3] - x[2] >= least], np.int64).reshape(-1, 6)
-            return pa.RecordBatch.from_arrays([pa.array(c) for c in out.T.copy()], names=names)
+            begins = np.append(True, (rows[1:, :2] != rows[:-1, :2]).any(axis=1))
+            out = chains(np.cumsum(begins) - 1, rows[:, 2], rows[:, 3], seed_words)
+            table = np.concatenate([rows[np.flatnonzero(begins)[out[:, 0]], :2], out[:, 1:]], axis=1)
+            rest = np.zeros((0, 6), np.int64)
+            if n_words:
+                texts, number = np.unique(rows[:, 0], return_inverse=True)
+                spans = np.stack([np.searchsorted(texts, table[:, 0]), table[:, 2], table[:, 3]], axis=1)
+                rest = np.array([(texts[t], 0, a, b, 0, 0) for t, a, b in unexplained(number, rows[:, 2], spans, n_words)], np.int64).reshape(-1, 6)
+            whole = np.concatenate([table, rest])
+            columns = [pa.array(c) for c in whole.T.copy()]
+            columns[1] = pa.array(whole[:, 1].copy(), mask=np.arange(len(whole)) >= len(table))
+            return pa.RecordBatch.from_arrays(columns, names=names)
 
         for batch in batches:
             rows = np.concatenate([kept, np.stack([batch[c].to_numpy() for c in ("text_key", "other_key", "at", "other_at")], axis=1).astype(np.int64)])
             if not len(rows):
                 continue
-            last = np.flatnonzero((rows[:, :2] != rows[-1, :2]).any(axis=1))
+            last = np.flatnonzero(rows[:, 0] != rows[-1, 0])
             cut = last[-1] + 1 if len(last) else 0
             if cut:
                 yield found(rows[:cut])
@@ -225,41 +236,110 @@ def chain_table(matches: DataFrame, seed_words: int = SEED_WORDS) -> DataFrame:
         if len(kept):
             yield found(kept)
 
-    sorted_ = matches.repartition("text_key", "other_key").sortWithinPartitions("text_key", "other_key", "at", "other_at")
+    sorted_ = matches.repartition("text_key").sortWithinPartitions("text_key", "other_key")
     return sorted_.mapInArrow(run, ", ".join(f"{x} long" for x in names))
 
 
-def extend(x: np.ndarray, y: np.ndarray, reach: int = 12) -> tuple[int, int, int]:
-    """Words of x and of y, and equal ones, in the best alignment from the start of both.
+def long_runs(texts: DataFrame, ranges: DataFrame, n_words: int) -> DataFrame:
+    """Columns (seed, text_key, at), as of a seed table, for all runs of ``n_words`` words that start in the texts' ranges (text_key, at, end)."""
+    each = ranges.groupBy("text_key").agg(F.collect_list(F.struct("at", "end")).alias("ranges"))
 
-    Equal words are followed as far as they go; after a difference, the nearest
-    place where three words are equal again continues. The alignment ends where
-    its score, a point for an equal word and four off for a different one, was highest.
-    """
-    i = j = equal = odd = 0
-    best = (0, 0, 0, 0)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data, keys, where = batch["text"].cast(pa.binary()).to_pylist(), batch["text_key"].to_numpy(), batch["ranges"].to_pylist()
+            for i, text in enumerate(data):
+                words = hashed_words([text])[1]
+                for r in where[i]:
+                    part = words[r["at"] : r["end"] + n_words - 1]
+                    if len(part) < n_words:
+                        continue
+                    at = np.arange(len(part) - n_words + 1) + r["at"]
+                    seed = numbered(np.zeros(len(at), np.int64), at, run_hashes(part, n_words))
+                    yield pa.RecordBatch.from_arrays([pa.array(seed.view(np.int64)), pa.array(np.full(len(at), keys[i])), pa.array(at.astype(np.int32))], names=["seed", "text_key", "at"])
+
+    return texts.join(bounded_broadcast(each), "text_key").select("text", "text_key", "ranges").mapInArrow(run, "seed long, text_key long, at int")
+
+
+#: Ways to go on after a difference: words to skip in either text, nearest first, and words that have to be equal then.
+STEPS = [(1, 1, 2), (1, 0, 2), (0, 1, 2), (1, 1, 1), (2, 2, 2)] + sorted(
+    ((a, b, 2 if max(a, b) < 4 else 3) for a in range(13) for b in range(13) if max(a, b) > 1 and (a, b) != (2, 2)), key=lambda s: (max(s[:2]), abs(s[0] - s[1]))
+)
+
+
+def equal_words(x: np.ndarray, y: np.ndarray) -> int:
+    """Length of the common beginning."""
+    n, at, size = min(len(x), len(y)), 0, 64
+    while at < n:
+        differ = np.flatnonzero(x[at : min(at + size, n)] != y[at : min(at + size, n)])
+        if len(differ):
+            return at + int(differ[0])
+        at, size = at + size, 2 * size
+    return n
+
+
+def follow(x: np.ndarray, y: np.ndarray) -> list[tuple[int, int, int]]:
+    """Runs of equal words (place in x, place in y, words) from the start of both, until they have nothing more in common nearby."""
+    i = j = 0
+    out = []
     while True:
-        n = min(len(x) - i, len(y) - j)
-        differ = np.flatnonzero(x[i : i + n] != y[j : j + n])
-        run = int(differ[0]) if len(differ) else n
-        i, j, equal = i + run, j + run, equal + run
-        best = max(best, (equal - 4 * odd, i, j, equal))
-        if run == n or equal - 4 * odd < best[0] - 60:
-            return best[1:]
-        for off in range(1, 2 * reach):
-            steps = [(a, off - a) for a in range(max(0, off - reach), min(off, reach) + 1)] if off != 1 else [(1, 1), (0, 1), (1, 0)]
-            step = next(((a, b) for a, b in steps if i + a + 3 <= len(x) and j + b + 3 <= len(y) and np.array_equal(x[i + a : i + a + 3], y[j + b : j + b + 3])), None)
-            if step:
-                i, j, odd = i + step[0], j + step[1], odd + max(step)
-                break
-        else:
-            return best[1:]
-
-
-def align(x: np.ndarray, y: np.ndarray, i: int, j: int) -> tuple[int, int, int, int]:
-    """First word in x, words of x, words of y, and equal words around the seed at x[i] and y[j]."""
-    ahead, behind = extend(x[i:], y[j:]), extend(x[:i][::-1], y[:j][::-1])
-    return i - behind[0], ahead[0] + behind[0], ahead[1] + behind[1], ahead[2] + behind[2]
+        n = equal_words(x[i:], y[j:])
+        if n:
+            out.append((i, j, n))
+        i, j = i + n, j + n
+        a, b = x[i : i + 15].tolist(), y[j : j + 15].tolist()
+        step = next((s for s in STEPS if len(a) >= s[0] + s[2] and a[s[0] : s[0] + s[2]] == b[s[1] : s[1] + s[2]]), None)
+        if step is None:
+            return out
+        i, j = i + step[0], j + step[1]
+
+
+def stretches(runs: np.ndarray, least_words: int, least_similarity: float) -> list[tuple[int, int, float]]:
+    """Longest stretches (place in x, words of x, similarity) that are similar enough, from runs of equal words in order."""
+    if not len(runs):
+        return []
+    x, y, n = runs.T
+    skipped = np.append(0, np.maximum(x[1:] - x[:-1] - n[:-1], y[1:] - y[:-1] - n[:-1]))
+    after = np.cumsum(n) - least_similarity * (np.cumsum(n) + np.cumsum(skipped))
+    before = after - (1 - least_similarity) * n
+    out, parts = [], [(0, len(n))]
+    while parts:
+        a, b = parts.pop()
+        if a >= b or x[b - 1] + n[b - 1] - x[a] < least_words:
+            continue
+        # For each end, the first start from which enough words are equal.
+        start = a + np.searchsorted(-np.minimum.accumulate(before[a:b]), -after[a:b] - 1e-9)
+        words = x[a:b] + n[a:b] - x[start]
+        best = int(words.argmax())
+        if words[best] < least_words:
+            continue
+        first, last = int(start[best]), a + best
+        other = y[last] + n[last] - y[first]
+        out.append((int(x[first]), int(words[best]), float(n[first : last + 1].sum() / max(words[best], other))))
+        parts += [(a, first), (last + 1, b)]
+    return out
+
+
+def align(x: np.ndarray, y: np.ndarray, i: int, j: int, least_words: int = LEAST_WORDS, least_similarity: float = LEAST_SIMILARITY) -> list[tuple[int, int, float]]:
+    """Long and similar stretches of x around the match at x[i] and y[j]."""
+    behind = [(i - a - n, j - b - n, n) for a, b, n in reversed(follow(x[:i][::-1], y[:j][::-1]))]
+    ahead = [(i + a, j + b, n) for a, b, n in follow(x[i:], y[j:])]
+    return stretches(np.array(behind + ahead, np.int64).reshape(-1, 3), least_words, least_similarity)
+
+
+def word_table(texts: DataFrame, keys: DataFrame) -> DataFrame:
+    """Columns (key, words): 16-bit hashes of the words of the texts with these keys. Each text is split once."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            data = batch["text"].cast(pa.binary()).to_pylist()
+            for a, b in portions([len(t or b"") for t in data]):
+                number, found = hashed_words(data[a:b])
+                ends = np.append(0, np.cumsum(np.bincount(number, minlength=b - a))).astype(np.int32)
+                words = pa.ListArray.from_arrays(pa.array(ends), pa.array((found >> np.uint64(48)).astype(np.uint16).view(np.int16)))
+                yield pa.RecordBatch.from_arrays([batch["text_key"].slice(a, b - a), words], names=["key", "words"])
+
+    rows = texts.join(bounded_broadcast(keys), "text_key", "left_semi").select("text", "text_key")
+    return rows.mapInArrow(run, "key long, words array<short>")
 
 
 def shared_passages(docs: DataFrame, least_words: int = LEAST_WORDS, least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
@@ -273,55 +353,62 @@ def shared_passages(docs: DataFrame, least_words: int = LEAST_WORDS, least_simil
     """
     ensure_checkpoint_dir(docs.sparkSession)
     ship_library(docs.sparkSession)
-    docs = docs.select("doc_id", "text")
-    found = seed_table(docs)
-    firsts = found.groupBy("seed").agg(F.min("text_key").alias("other_key"), F.max("text_key").alias("last"), F.expr("min_by(at, text_key) filter (where first)").alias("other_at"))
-    matches = found.join(firsts.where("other_key < last").drop("last"), "seed").where("text_key != other_key").select("text_key", "other_key", "at", "other_at")
-    runs = long_run_table(docs, least_words).checkpoint()
-    holders = runs.groupBy("seed").agg(F.min(F.struct("text_key", "at")).alias("other"))
-    whole = runs.join(holders, "seed").where("text_key != other.text_key").select("text_key", F.col("other.text_key").alias("other_key"), "at", F.col("other.at").alias("other_at"))
-    linked = chain_table(matches).union(chain_table(whole, least_words)).distinct().checkpoint()
-    margin = MOST_GAP
-    side = lambda key, at, end, mine: F.struct(F.col(key).alias("key"), F.greatest(F.col(at) - margin, F.lit(0)).alias("from"), (F.col(end) + margin).alias("to"), F.lit(mine).alias("mine"))
-    chain = F.struct(*linked.columns)
-    sides = linked.select(chain.alias("chain"), F.explode(F.array(side("text_key", "at", "end", True), side("other_key", "other_at", "other_end", False))).alias("side"))
-    keyed = docs.withColumn("key", F.xxhash64("doc_id", "text"))
-    part = F.transform(F.slice("words", (F.col("side.from") + 1).cast("int"), (F.col("side.to") - F.col("side.from")).cast("int")), lambda w: F.hash(w))
-    parts = (
-        sides.join(keyed, F.col("side.key") == F.col("key")).withColumn("words", words(F.lower("text")))
-        .select("chain", F.when(F.col("side.mine"), F.struct("doc_id", part.alias("words"))).alias("mine"), F.when(~F.col("side.mine"), F.struct("doc_id", part.alias("words"))).alias("other"))
-    )
-    pairs = parts.groupBy("chain").agg(F.first("mine", True).alias("mine"), F.first("other", True).alias("other"))
-    kind = dict(docs.dtypes)["doc_id"]
+    docs = docs.select("doc_id", "text", F.xxhash64("doc_id", "text").alias("text_key"))
+    texts = docs.select("text", "text_key")
+    linked = materialize(chain_table(first_matches(seed_table(texts)), n_words=least_words), "passage-chains")
+    ranges = linked.where("other_key is null").select("text_key", "at", "end").distinct()
+    linked = linked.where("other_key is not null")
+    if not ranges.isEmpty():
+        linked = linked.union(materialize(chain_table(first_matches(long_runs(texts, ranges, least_words)), least_words), "passage-runs"))
+    linked = linked.distinct()
+    side = lambda key, at, end, mine: F.struct(F.col(key).alias("key"), F.greatest(F.col(at) - MOST_GAP, F.lit(0)).alias("from"), (F.col(end) + MOST_GAP).alias("to"), F.lit(mine).alias("mine"))
+    sides = linked.select(F.struct(*linked.columns).alias("chain"), F.explode(F.array(side("text_key", "at", "end", True), side("other_key", "other_at", "other_end", False))).alias("side"))
+    keys = materialize(linked.select(F.explode(F.array("text_key", "other_key")).alias("text_key")).distinct(), "passage-texts")
+    part = F.slice("words", (F.col("side.from") + 1).cast("int"), (F.col("side.to") - F.col("side.from")).cast("int"))
+    parts = sides.join(word_table(texts, keys), F.col("side.key") == F.col("key")).select("chain", F.when(F.col("side.mine"), part).alias("mine"), F.when(~F.col("side.mine"), part).alias("other"))
+    pairs = parts.groupBy("chain").agg(F.first("mine", True).alias("mine"), F.first("other", True).alias("other")).select("chain.*", "mine", "other")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            out = []
-            cells = [batch[c].to_numpy(zero_copy_only=False) for c in ("at", "other_at", "mine", "other")]
-            for at, other_at, x, y in zip(*cells):
-                i, j = min(at, margin), min(other_at, margin)
-                first, n, m, equal = align(x, y, i, j)
-                out.append((at - i + first, n, equal / max(n, m, 1)))
-            at, n, similarity = zip(*out) if out else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["other_doc_id"], batch["text_key"], pa.array(at, pa.int64()), pa.array(n, pa.int64()), pa.array(similarity, pa.float64())],
-                names=["doc_id", "other_doc_id", "text_key", "at", "n_words", "similarity"],
-            )
-
-    aligned = pairs.select(
-        F.col("mine.doc_id").alias("doc_id"), F.col("other.doc_id").alias("other_doc_id"), "chain.text_key", "chain.at", "chain.other_at",
-        F.col("mine.words").alias("mine"), F.col("other.words").alias("other"),
-    ).mapInArrow(run, f"doc_id {kind}, other_doc_id {kind}, text_key long, at long, n_words long, similarity double")
-    return aligned.where((F.col("n_words") >= least_words) & (F.col("similarity") >= least_similarity)).distinct()
+            out = [[], [], [], [], []]
+            cells = [batch[c].to_numpy(zero_copy_only=False) for c in ("text_key", "other_key", "at", "other_at", "mine", "other")]
+            for key, other_key, at, other_at, x, y in zip(*cells):
+                i, j = int(min(at, MOST_GAP)), int(min(other_at, MOST_GAP))
+                for first, n, similarity in align(x, y, i, j, least_words, least_similarity):
+                    for column, value in zip(out, (key, other_key, at - i + first, n, similarity)):
+                        column.append(value)
+            types = [pa.int64()] * 4 + [pa.float64()]
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(out, types)], names=["text_key", "other_key", "at", "n_words", "similarity"])
+
+    found = pairs.mapInArrow(run, "text_key long, other_key long, at long, n_words long, similarity double").distinct()
+    names = docs.select("doc_id", "text_key").distinct()
+    found = found.join(names, "text_key").join(names.select(F.col("doc_id").alias("other_doc_id"), F.col("text_key").alias("other_key")), "other_key")
+    return found.select("doc_id", "other_doc_id", "text_key", "at", "n_words", "similarity")
 
 
 def without_repeats(docs: DataFrame, least_words: int = LEAST_WORDS, least_similarity: float = LEAST_SIMILARITY) -> DataFrame:
     """The documents, each without the passages that another document has first.
 
-    Texts that lose nothing stay as they are. Others have their remaining words
-    joined by spaces, and documents of which nothing remains are left out.
+    Texts that lose nothing stay as they are, null and empty ones too. Others have
+    their remaining words joined by spaces, and documents of which nothing remains
+    are left out. Repeated rows are treated alike. All columns are kept.
     """
-    spans = shared_passages(docs, least_words, least_similarity).groupBy(F.col("text_key").alias("_text_key")).agg(F.collect_set(F.struct("at", "n_words")).alias("_spans"))
-    cut = docs.withColumn("_text_key", F.xxhash64("doc_id", "text")).join(spans, "_text_key", "left")
-    spared = F.filter(words(F.col("text")), lambda w, i: ~F.exists("_spans", lambda s: (i >= s["at"]) & (i < s["at"] + s["n_words"])))
-    return cut.withColumn("text", F.when(F.col("_spans").isNull(), F.col("text")).otherwise(F.array_join(spared, " "))).where("_spans is null or text != ''").select(docs.columns)
+    key, spans = unused(docs, "text_key"), unused(docs, "spans")
+    found = shared_passages(docs, least_words, least_similarity).groupBy(F.col("text_key").alias(key)).agg(F.collect_set(F.struct("at", "n_words")).alias(spans))
+
+    def run(texts: pa.Array, spans: pa.Array) -> pa.Array:
+        out = []
+        for text, cuts in zip(texts.cast(pa.binary()).to_pylist(), spans.to_pylist()):
+            if text is None or cuts is None:
+                out.append(None)
+                continue
+            words = text.split()
+            keep = np.ones(len(words), dtype=bool)
+            for s in cuts:
+                keep[s["at"] : s["at"] + s["n_words"]] = False
+            out.append(b" ".join(words[i] for i in np.flatnonzero(keep)).decode())
+        return pa.array(out, pa.string())
+
+    cut = docs.withColumn(key, F.xxhash64("doc_id", "text")).join(found, key, "left")
+    rest = F.when(F.col(spans).isNull(), F.col("text")).otherwise(F.arrow_udf(run, "string")("text", spans))
+    return cut.withColumn("text", rest).where(F.col(spans).isNull() | (F.col("text") != "")).select(docs.columns)

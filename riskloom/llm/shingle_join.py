@@ -122,13 +122,14 @@ def set_table(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 def first_pairs(sets: DataFrame) -> DataFrame:
     """Columns (a, b, n_a, n_b, overlap): sets with the first set that has an equal fragment, and the n-grams in all their equal fragments."""
-    marks = sets.select("key", "n", F.explode("marks").alias("mark"))
+    marks = sets.select("key", F.explode("marks").alias("mark"))
     firsts = marks.groupBy("mark").agg(F.min("key").alias("b"), F.max("key").alias("last")).where("b < last").drop("last")
-    # Copies have equal keys and marks, so each set is counted once for a mark.
-    each = marks.join(firsts, "mark").where("key != b").groupBy("key", "b", "mark").agg(F.first("n").alias("n"))
-    pairs = each.groupBy("key", "b").agg(F.first("n").alias("n_a"), F.sum(F.col("mark").bitwiseAND(F.lit(255))).alias("overlap"))
-    sizes = sets.groupBy(F.col("key").alias("b")).agg(F.first("n").alias("n_b"))
-    return pairs.join(sizes, "b").select(F.col("key").alias("a"), "b", "n_a", "n_b", "overlap")
+    size = F.sum(F.col("mark").bitwiseAND(F.lit(255))).alias("size")
+    pairs = marks.join(firsts, "mark").where("key != b").groupBy(F.col("key").alias("a"), "b").agg(size)
+    held = sets.groupBy("key").agg(F.first("n").alias("n"), F.count("*").alias("copies")).checkpoint()
+    pairs = pairs.join(held.toDF("a", "n_a", "copies"), "a").join(held.select(F.col("key").alias("b"), F.col("n").alias("n_b")), "b")
+    # Documents with the same set each bring all of its marks.
+    return pairs.select("a", "b", "n_a", "n_b", F.expr("size div copies").alias("overlap"))
 
 
 def overlaps(a: np.ndarray, x: np.ndarray, rows: int, b: np.ndarray, y: np.ndarray, columns: int) -> np.ndarray:

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SPACES = " \t\n\x0b\x0c\r"
@@ -27,6 +27,14 @@ def word_count(text: Column) -> Column:
     return F.size(words(text)).cast("long")
 
 
+def unused(rows: DataFrame, name: str) -> str:
+    """A name like this one that no column has."""
+    taken = {c.lower() for c in rows.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def mix_bits(x: np.ndarray) -> np.ndarray:
     """Finaliser of splitmix64: every input bit changes about half of the output bits."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -265,7 +265,8 @@ def test_repeated_phrase_is_one_chain(length):
     number, at, seed = passages.seeds(texts)
     where = {s: p for n, p, s in zip(number, at, seed) if n == 0}
     pairs = np.array([(p, where[s]) for n, p, s in zip(number, at, seed) if n == 1 and s in where])
-    assert max(end - begin for begin, end, _, _ in passages.chains(pairs[:, 0], pairs[:, 1])) > 60
+    found = passages.chains(np.zeros(len(pairs), int), pairs[:, 0], pairs[:, 1])
+    assert max(end - begin for _, begin, end, _, _ in found) > 60
 
 
 def test_changed_passage_is_one_chain():
@@ -276,9 +277,38 @@ def test_changed_passage_is_one_chain():
     number, at, seed = passages.seeds(texts)
     where = {s: p for n, p, s in zip(number, at, seed) if n == 0}
     pairs = np.array([(p, where[s]) for n, p, s in zip(number, at, seed) if n == 1 and s in where])
-    assert len(passages.chains(pairs[:, 0], pairs[:, 1])) == 1
+    assert len(passages.chains(np.zeros(len(pairs), int), pairs[:, 0], pairs[:, 1])) == 1
     i, j = pairs[0]
-    assert passages.align(np.array([hash(w) for w in b]), np.array([hash(w) for w in a]), i, j)[1:] == (119, 120, 118)
+    assert passages.align(np.array([hash(w) for w in b]), np.array([hash(w) for w in a]), i, j) == [(0, 119, 118 / 120)]
+
+
+def test_changed_passages_are_found(spark):
+    """Of passages of 60 words with 5 to 15 % of them changed, nine tenths of those that are similar enough."""
+    rng, docs, alike = random.Random(12), [], []
+    word = lambda: f"{rng.choice(VOCABULARY['en'])}{rng.randrange(300)}"
+    for i in range(300):
+        passage = [word() for _ in range(60)]
+        changed = [w if rng.random() > (0.05, 0.1, 0.15)[i % 3] else word() for w in passage]
+        if i % 5 == 0:
+            del changed[rng.randrange(60)]
+        if sum(a == b for a, b in zip(passage, changed)) >= 48 or i % 5 == 0:
+            alike.append({len(docs), len(docs) + 1})
+        for text in (passage, changed):
+            docs.append(" ".join([word() for _ in range(rng.randrange(5, 80))] + text + [word() for _ in range(rng.randrange(5, 80))]))
+    found = passages.shared_passages(spark.createDataFrame(list(enumerate(docs)), "doc_id long, text string")).collect()
+    pairs = {frozenset((r.doc_id, r.other_doc_id)) for r in found}
+    assert pairs <= {frozenset((i, i + 1)) for i in range(0, 600, 2)}
+    assert sum(frozenset(p) in pairs for p in alike) >= 0.9 * len(alike)
+    assert all(r.similarity >= 0.8 and r.n_words >= 50 for r in found)
+
+
+def test_clashing_columns_are_kept(spark):
+    rng = random.Random(13)
+    text = sentence(rng, 80)
+    docs = spark.createDataFrame([(1, text, 7, "a"), (2, text + " end", 8, "b"), (3, None, 9, "c")], "doc_id long, text string, text_key int, spans string")
+    for out in (passages.without_repeats(docs), near_copies.keep_one(docs), benchmark_leaks.without_leaks(docs, spark.createDataFrame([(1, "x")], "item_id long, text string"))):
+        assert out.columns == docs.columns
+        assert {(r.doc_id, r.text_key, r.spans) for r in out.collect()} <= {(1, 7, "a"), (2, 8, "b"), (3, 9, "c")}
 
 
 def test_likelihood(rows, docs, empty):
