@@ -13,12 +13,13 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import text as T
 from riskloom.functions.recode import CRASH_RECODE_RULES, CRASH_RECODE_SOURCES, recode
 from riskloom.operators.joins import bounded_broadcast
+from riskloom.operators.quantiles import exact_quantiles
 
 COUNT_INPUTS = ["n_vehicles", "n_bus", "n_heavy_cargo", "n_moto", "n_unidentified", "n_interprovincial", "n_public_transport"]
 SUBTYPE_COUNTS = COUNT_INPUTS[1:]
@@ -88,9 +89,7 @@ def fixed_vocabularies(region_levels: Sequence[str]) -> dict[str, list[str]]:
 def frequency_table(fit_rows: DataFrame, code: str = "road_code_level") -> DataFrame:
     """(code, share) over fit rows; the unknown level is its own code."""
     counts = fit_rows.groupBy(F.col(code).alias("code")).agg(F.count(F.lit(1)).alias("c"))
-    # The window runs over the per-code aggregate (one row per distinct code).
-    total = F.sum("c").over(Window.partitionBy(F.lit(1)))
-    return counts.select("code", (F.col("c") / total).alias("share"))
+    return counts.select("code", (F.col("c") / F.lit(fit_rows.count())).alias("share"))
 
 
 def attach_frequency(df: DataFrame, freq: DataFrame, code: str = "road_code_level") -> DataFrame:
@@ -119,10 +118,10 @@ class FeatureState:
 def fit_scaler_stats(fit_rows: DataFrame, inputs: Sequence[str] = SCALED_INPUTS, imputed: Sequence[str] = ("latitude", "longitude")) -> DataFrame:
     """Exact medians; means and population std after filling ``imputed`` with their median.
 
-    One aggregate for the medians, one for the moments; std 0 becomes 1.
+    Std 0 becomes 1.
     """
-    med_row = fit_rows.agg(*[F.median(F.col(c).cast("double")).alias(c) for c in inputs]).first()
-    medians = {c: (None if med_row is None else med_row[c]) for c in inputs}
+    found = exact_quantiles(fit_rows.select(*[F.col(c).cast("double").alias(c) for c in inputs]), inputs, [0.5])
+    medians = {c: found[c][0] for c in inputs}
     filled = [
         (F.coalesce(F.col(c).cast("double"), F.lit(medians[c])) if c in imputed and medians[c] is not None else F.col(c).cast("double")).alias(c)
         for c in inputs

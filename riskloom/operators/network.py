@@ -11,10 +11,10 @@ all trials; each partition of the (fixed, stored) training rows runs seeded
 mini-batch steps for every trial from that common start and emits its
 result; results are averaged per trial, weighted by row count, with a tree
 reduction, so the driver only holds model-sized vectors. With one partition
-this is ordinary Adam. Per epoch the model scores the training and
-validation rows (one pass for all trials) and the exact average precision
-per trial is computed by the ranking-metrics operator. Early stopping on
-validation average precision, learning-rate halving on plateaus and best
+this is ordinary Adam. Per epoch the model scores the validation rows (and the
+training rows, if their curve is wanted) in one pass for all trials; labels are
+counted in fine bins of the score, from which the average precision of each
+trial follows. Early stopping on validation average precision, learning-rate halving on plateaus and best
 weights restored are decided on the driver from those few numbers.
 """
 
@@ -31,7 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
-from riskloom.operators import metrics as M
+from riskloom.session import ensure_checkpoint_dir
 
 ADAM_B1, ADAM_B2, ADAM_EPS = 0.9, 0.999, 1e-7
 
@@ -75,6 +75,8 @@ class TrainSettings:
     # Parts of the training rows that are trained side by side and averaged after each epoch.
     # The result depends on this number, but not on the rows' or the cluster's size.
     shards: int = 4
+    # Also measure the average precision on training rows after each epoch.
+    training_curve: bool = False
 
 
 @dataclass
@@ -293,11 +295,57 @@ def score_trials(rows: DataFrame, weights_by_trial: dict[str, list[np.ndarray]],
     return cols.mapInPandas(run, SCORE_SCHEMA)
 
 
-def prepare_rows(train: DataFrame, key: str, store) -> tuple[DataFrame, int]:
-    """Fix the training rows' partitioning and order (by a hash of the key) and store them once."""
-    n = train.count()
+#: Bins of the raw score between -16 and 16.
+SCORE_BINS = 1 << 14
+
+
+def average_precisions(rows: DataFrame, models: dict[str, tuple[list[np.ndarray], bool]]) -> dict[tuple[str, str], float]:
+    """Average precision of each model on each ``part`` of the rows; scores in one fine bin count as equal.
+
+    Only counts of labels by bin leave a task, so the result doesn't depend on how
+    the rows are dealt out.
+    """
+    bc = rows.sparkSession.sparkContext.broadcast(models)
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total: dict[tuple[str, str], np.ndarray] = {}
+        for pdf in batches:
+            if not len(pdf):
+                continue
+            x, label, part = _matrix(pdf), pdf["label"].to_numpy(dtype=int), pdf["part"].to_numpy()
+            for tid, (weights, lin) in bc.value.items():
+                level = np.clip((raw_logit(x, weights, lin) + 16) / 32, 0, 1 - 1e-12)
+                spot = (level * SCORE_BINS).astype(int) * 2 + label
+                for p in np.unique(part):
+                    n = np.bincount(spot[part == p], minlength=2 * SCORE_BINS)
+                    total[tid, p] = total.get((tid, p), 0) + n
+        for (tid, p), n in total.items():
+            used = np.flatnonzero(n)
+            yield pd.DataFrame({"trial_id": tid, "part": p, "spot": used, "n": n[used]})
+
+    counts = rows.select("features", F.coalesce(F.col("label").cast("int"), F.lit(0)).alias("label"), "part")
+    counts = counts.mapInPandas(run, "trial_id string, part string, spot int, n long").groupBy("trial_id", "part", "spot").agg(F.sum("n").alias("n")).toPandas()
+    bc.unpersist()
+    out = {}
+    for key, own in counts.groupby(["trial_id", "part"]):
+        n = np.zeros(2 * SCORE_BINS)
+        n[own["spot"]] = own["n"]
+        negative, positive = n.reshape(-1, 2)[::-1].T
+        seen = np.maximum(np.cumsum(positive + negative), 1)
+        if positive.sum():
+            out[key] = float((positive * np.cumsum(positive) / seen).sum() / positive.sum())
+    return out
+
+
+def prepare_rows(train: DataFrame, key: str) -> DataFrame:
+    """The training rows in a fixed number of parts, each in a fixed order, written to the checkpoint folder.
+
+    Unlike files that are read back, checkpointed parts stay as they are whatever
+    the number of cores, so the same rows give the same network everywhere.
+    """
+    ensure_checkpoint_dir(train.sparkSession)
     fixed = train.repartition(TrainSettings().shards, F.xxhash64(F.col(key))).sortWithinPartitions(F.xxhash64(F.lit(7), F.col(key)), key)
-    return store(fixed), n
+    return fixed.checkpoint()
 
 
 def train_trials(train: DataFrame, valid: DataFrame, trials: Sequence[Trial], settings: TrainSettings,
@@ -320,9 +368,9 @@ def train_trials(train: DataFrame, valid: DataFrame, trials: Sequence[Trial], se
         s.m = [np.zeros_like(a) for a in s.weights]
         s.v = [np.zeros_like(a) for a in s.weights]
     history: list[dict] = []
-    both = train.select(key, "features", "label", F.lit("train").alias("part")).unionByName(
-        valid.select(key, "features", "label", F.lit("valid").alias("part"))
-    )
+    measured = valid.select("features", "label", F.lit("valid").alias("part"))
+    if settings.training_curve:
+        measured = measured.unionByName(train.select("features", "label", F.lit("train").alias("part")))
     for epoch in range(1, settings.max_epochs + 1):
         live = {k: s for k, s in states.items() if not s.stopped}
         if not live:
@@ -331,10 +379,7 @@ def train_trials(train: DataFrame, valid: DataFrame, trials: Sequence[Trial], se
         for tid, (w_, m_, v_, steps) in updates.items():
             s = states[tid]
             s.weights, s.m, s.v, s.steps = w_, m_, v_, steps
-        scored = score_trials(both, {k: states[k].weights for k in live}, key=key,
-                              linear_first={k: states[k].trial.config.linear_first for k in live})
-        ap = M.ranking_metrics(scored.withColumnRenamed("key", key), ["trial_id", "part"]).collect()
-        got = {(r["trial_id"], r["part"]): r["average_precision"] for r in ap}
+        got = average_precisions(measured, {k: (s.weights, s.trial.config.linear_first) for k, s in live.items()})
         for tid, s in live.items():
             tr, va = got.get((tid, "train")), got.get((tid, "valid"))
             history.append({"trial_id": tid, "epoch": epoch, "train_ap": tr, "valid_ap": va, "learning_rate": s.learning_rate})

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as TT
 
 from riskloom.functions.stats import wilson_bounds
+from riskloom.operators.quantiles import exact_quantiles
 
 
 def _stack(df: DataFrame, columns: Sequence[str], value_expr=lambda c: f"CAST(`{c}` AS STRING)", extra: Sequence[str] = ()) -> DataFrame:
@@ -76,7 +77,8 @@ def describe_columns(df: DataFrame) -> DataFrame:
     per_col = per_col.select(
         "column", "count", "distinct", F.col("m.value").alias("mode"), F.negative(F.col("m.neg_freq")).cast("long").alias("mode_freq")
     )
-    # Moments and exact quartiles of the numeric columns in one aggregate.
+    quartiles = exact_quantiles(df.select(*[_numeric_value(df, c).alias(c) for c in num]), num, [0.25, 0.5, 0.75]) if num else {}
+    # Moments of the numeric columns in one aggregate.
     stats = []
     for i, c in enumerate(num):
         x = _numeric_value(df, c)
@@ -85,7 +87,6 @@ def describe_columns(df: DataFrame) -> DataFrame:
             F.stddev_samp(x).alias(f"std{i}"),
             F.count(x).alias(f"cnt{i}"),
             F.min(x).alias(f"min{i}"),
-            F.percentile(x, [0.25, 0.5, 0.75]).alias(f"q{i}"),
             F.max(x).alias(f"max{i}"),
         ]
     schema = "column string, mean double, std double, min double, p25 double, p50 double, p75 double, max double"
@@ -95,7 +96,7 @@ def describe_columns(df: DataFrame) -> DataFrame:
             F.struct(
                 F.lit(c).alias("column"), F.col(f"mean{i}").alias("mean"),
                 F.when(F.col(f"cnt{i}") >= 2, F.col(f"std{i}")).alias("std"), F.col(f"min{i}").alias("min"),
-                F.col(f"q{i}")[0].alias("p25"), F.col(f"q{i}")[1].alias("p50"), F.col(f"q{i}")[2].alias("p75"),
+                *[F.lit(v).cast("double").alias(name) for name, v in zip(("p25", "p50", "p75"), quartiles[c])],
                 F.col(f"max{i}").alias("max"),
             )
             for i, c in enumerate(num)

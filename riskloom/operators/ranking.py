@@ -1,8 +1,8 @@
 """Rank-based statistics without a single-partition sort.
 
 ``average_ranks`` assigns tie-averaged ranks per group from value counts:
-rows are first aggregated to (group, value, count), so the window that
-accumulates counts runs over distinct values, not raw rows.
+rows are first aggregated to (group, value, count), whose counts are then
+summed up by ``prefix_totals``.
 
 ``prefix_totals`` is the two-level running sum used by the exact ranking
 metrics: rows are bucketed by a monotone function of the order value
@@ -25,9 +25,8 @@ def average_ranks(df: DataFrame, group_cols: Sequence[str], value: str, weight:
     """(group..., value, rank) with ties given the average of their positions (1-based)."""
     w = F.col(weight) if weight else F.lit(1)
     counts = df.where(F.col(value).isNotNull()).groupBy(*group_cols, value).agg(F.sum(w).cast("double").alias("__c"))
-    win = Window.partitionBy(*group_cols).orderBy(value).rowsBetween(Window.unboundedPreceding, -1)
-    below = F.coalesce(F.sum("__c").over(win), F.lit(0.0))
-    return counts.select(*group_cols, value, (below + (F.col("__c") + 1.0) / 2.0).alias("rank"), "__c")
+    placed = prefix_totals(counts, group_cols, value, ["__c"], descending=False)
+    return placed.select(*group_cols, value, (F.col("cum___c") - (F.col("__c") - 1.0) / 2.0).alias("rank"), "__c")
 
 
 def pearson(x: Column, y: Column) -> list[Column]:
@@ -69,11 +68,19 @@ def spearman(df: DataFrame, group_cols: Sequence[str], x: str, y: str) -> DataFr
     return agg.select(*group_cols, pearson_from().alias("spearman"))
 
 
-def quantile_buckets(df: DataFrame, order: str, n_buckets: int = 64, relative_error: float = 0.001) -> list[float]:
-    """Cut points of ``order`` at equal-count quantiles (small list, safe to collect)."""
-    probs = [i / n_buckets for i in range(1, n_buckets)]
-    cuts = df.where(F.col(order).isNotNull()).approxQuantile(order, probs, relative_error)
-    return sorted(set(float(c) for c in cuts))
+#: Rows of a bucket, about, and the number of buckets at least and at most.
+BUCKET_ROWS, LEAST_BUCKETS, MOST_BUCKETS = 200_000, 64, 1024
+
+
+def quantile_buckets(df: DataFrame, order: str) -> list[float]:
+    """Cut points of ``order`` at equal-count quantiles, more of them for more rows (small list, safe to collect)."""
+    shares = [i / MOST_BUCKETS for i in range(1, MOST_BUCKETS)]
+    n, cuts = df.agg(F.count(order), F.percentile_approx(F.col(order).cast("double"), shares, 10 * MOST_BUCKETS)).first()
+    wanted = LEAST_BUCKETS
+    while wanted < MOST_BUCKETS and n > wanted * BUCKET_ROWS:
+        wanted *= 2
+    step = MOST_BUCKETS // wanted
+    return sorted(set((cuts or [])[step - 1 :: step]))
 
 
 def bucket_of(order: Column, cuts: Sequence[float]) -> Column:
@@ -94,7 +101,6 @@ def prefix_totals(
     sums: Sequence[str],
     descending: bool = True,
     tie_cols: Sequence[str] = (),
-    n_buckets: int = 64,
 ) -> DataFrame:
     """Running totals of ``sums`` in ``order`` within each group.
 
@@ -104,7 +110,7 @@ def prefix_totals(
     (order, tie_cols) and each sees the rows up to itself.
     Output keeps every input column and adds ``cum_<name>`` columns.
     """
-    cuts = quantile_buckets(df, order, n_buckets)
+    cuts = quantile_buckets(df, order)
     b = bucket_of(F.col(order), cuts)
     if descending:
         b = F.lit(len(cuts)) - b

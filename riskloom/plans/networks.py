@@ -48,7 +48,7 @@ def training_sets(spark: SparkSession, root: str, train_roles=("fit",), valid_ro
     ship_library(spark)
     matrix, state = design_matrix(spark, root, before)
     train = with_class_weights(matrix.where(F.col("role").isin(*train_roles)))
-    fixed, _ = N.prepare_rows(train, "crash_code", lambda d: materialize(d, "network_train"))
+    fixed = N.prepare_rows(train, "crash_code")
     valid = matrix.where(F.col("role").isin(*valid_roles))
     return matrix, state, fixed, valid
 
@@ -74,7 +74,7 @@ def train_risk_network(spark: SparkSession, root: str, config: N.NetConfig = INC
 
 def early_stopping_curve(spark: SparkSession, root: str, config: N.NetConfig = INCUMBENT, seed: int = 42) -> DataFrame:
     """Per-epoch training and validation average precision of the incumbent fit, and the epoch kept."""
-    _, _, states, history = _fit(spark, root, [N.Trial("network", config, seed)])
+    _, _, states, history = _fit(spark, root, [N.Trial("network", config, seed)], N.TrainSettings(training_curve=True))
     best = states["network"].best_epoch
     rows = [(h["epoch"], h["train_ap"], h["valid_ap"], h["learning_rate"], h["epoch"] == best) for h in history]
     return spark.createDataFrame(rows, "epoch int, train_ap double, valid_ap double, learning_rate double, best boolean")
@@ -122,7 +122,7 @@ def grid_search(spark: SparkSession, root: str) -> DataFrame:
 def epoch_curve(spark: SparkSession, root: str, epochs: int = 70, config: N.NetConfig = INCUMBENT) -> DataFrame:
     """A fixed number of epochs without stopping, three seeds; median and range of both curves per epoch."""
     trials = [N.Trial(f"seed_{s}", config, s) for s in SEEDS]
-    settings = N.TrainSettings(max_epochs=epochs, early_stopping=False, plateau_patience=10**9)
+    settings = N.TrainSettings(max_epochs=epochs, early_stopping=False, plateau_patience=10**9, training_curve=True)
     _, _, _, history = _fit(spark, root, trials, settings)
     h = spark.createDataFrame(history, N.HISTORY_SCHEMA)
     return h.groupBy("epoch").agg(
@@ -161,7 +161,7 @@ def multibranch_network(spark: SparkSession, root: str, seed: int = 42) -> DataF
     matrix, state = design_matrix(spark, root)
     cfg = branch_config(state)
     train = with_class_weights(matrix.where(F.col("role") == "fit"))
-    fixed, _ = N.prepare_rows(train, "crash_code", lambda d: materialize(d, "branch_train"))
+    fixed = N.prepare_rows(train, "crash_code")
     states, _ = N.train_trials(fixed, matrix.where(F.col("role") == "select"), [N.Trial("multibranch", cfg, seed)], N.TrainSettings())
     s = states["multibranch"]
     return _scored_later(matrix, s.weights).withColumn("best_epoch", F.lit(s.best_epoch)).withColumn(
@@ -205,7 +205,7 @@ def embedding_network(spark: SparkSession, root: str, seed: int = 42) -> DataFra
     matrix, state = design_matrix(spark, root)
     cfg = embedding_config(state)
     train = with_class_weights(matrix.where(F.col("role") == "fit"))
-    fixed, _ = N.prepare_rows(train, "crash_code", lambda d: materialize(d, "embedding_train"))
+    fixed = N.prepare_rows(train, "crash_code")
     states, _ = N.train_trials(fixed, matrix.where(F.col("role") == "select"), [N.Trial("embedding", cfg, seed)], N.TrainSettings())
     s = states["embedding"]
     later = matrix.where(F.col("event_date") >= F.lit(LATER).cast("date"))
@@ -288,7 +288,7 @@ def sample_size_curve(spark: SparkSession, root: str, fractions: tuple[float, ..
             trials += [N.Trial(f"{share}/{s}", INCUMBENT, s, share, weights) for s in SEEDS]
     if not trials:
         raise ValueError("no share of the fit rows holds both classes")
-    train, _ = N.prepare_rows(with_class_weights(fit), "crash_code", lambda d: materialize(d, "sample_curve_train"))
+    train = N.prepare_rows(with_class_weights(fit), "crash_code")
     states, history = N.train_trials(train, valid, trials, settings or N.TrainSettings(max_epochs=SAMPLE_EPOCHS))
     runs = run_table(spark, matrix, states, history).withColumn("share", F.split_part("trial_id", F.lit("/"), F.lit(1)).cast("double"))
     return runs.groupBy("share").agg(

@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import math
+import os
+import subprocess
+import sys
 
 import numpy as np
 import pytest
@@ -165,3 +168,45 @@ def test_logit_clip_is_finite(spark):
     df = spark.createDataFrame([(0.0,), (1.0,)], "score double")
     vals = [r[0] for r in df.select(CAL.platt_apply(F.col("score"), 1.0, 0.0)).collect()]
     assert all(math.isfinite(v) for v in vals)
+
+
+TRAINING = """
+import sys
+import numpy as np
+from riskloom.operators import network as N
+from riskloom.session import local_session, ship_library
+spark = local_session(cores=int(sys.argv[1]))
+ship_library(spark)
+x = np.random.default_rng(1).normal(size=(900, 3))
+rows = spark.createDataFrame([(f"{i:04d}", a.tolist(), int(a[0] > 0), 1.0) for i, a in enumerate(x)], "crash_code string, features array<double>, label int, weight double")
+train = N.prepare_rows(rows.where("crash_code < '0700'"), "crash_code")
+states, history = N.train_trials(train, rows.where("crash_code >= '0700'"), [N.Trial("t", N.NetConfig(hidden=(5,)), 7)], N.TrainSettings(max_epochs=2, training_curve=True))
+print("RESULT", [a.tolist() for a in states["t"].weights], history)
+"""
+
+
+def test_same_network_on_one_and_four_cores(tmp_path):
+    script = tmp_path / "training.py"
+    script.write_text(TRAINING)
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    out = [subprocess.run([sys.executable, script, cores], env=os.environ | {"PYTHONPATH": root}, capture_output=True, text=True, check=True).stdout.partition("RESULT")[2] for cores in ("1", "4")]
+    assert out[0] == out[1] and "train_ap" in out[0]
+
+
+def test_average_precision_from_bins(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(500, 2))
+    label = (x[:, 0] + rng.normal(size=500) > 1).astype(int)
+    weights = [np.array([[1.0], [0.0]]), np.zeros(1)]
+    rows = spark.createDataFrame([(a.tolist(), int(b), "p") for a, b in zip(x, label)], "features array<double>, label int, part string")
+    hits = label[np.argsort(-x[:, 0])]
+    want = (hits * np.cumsum(hits) / np.arange(1, 501)).sum() / hits.sum()
+    assert N.average_precisions(rows, {"m": (weights, False)})["m", "p"] == pytest.approx(want, rel=0.01)
+
+
+def test_folds_hold_both_labels_evenly(spark):
+    from riskloom.plans.decisions import stratified_folds
+
+    rows = spark.createDataFrame([(f"{i:04d}", "network", 42, 0.5, int(i % 7 == 0)) for i in range(350)], "crash_code string, model string, seed int, score double, label int")
+    sizes = {(r.fold, r.label): r["count"] for r in stratified_folds(rows).groupBy("fold", "label").count().collect()}
+    assert sizes == {(f, y): (60, 10)[y] for f in range(5) for y in (0, 1)}
