@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from riskloom.session import ensure_checkpoint_dir
 
-#: Turn numbers of a part; a longer conversation is rendered in several parts.
+#: Turn numbers that are hashed together; the result doesn't depend on it.
 PART_TURNS = 256
 
 
@@ -43,14 +43,15 @@ def maximal(turns: DataFrame) -> DataFrame:
     return ends.join(continued, ["place", "prefix"], "left_anti").select("conv_id")
 
 
-def render(turns: DataFrame) -> DataFrame:
+def render(turns: DataFrame, most_turns: int | None = None) -> DataFrame:
     """Rows (conv_id, part, n_turns, text): the longest version of each conversation, ready for training.
 
     Turns are put in order of their number and marked with their role; marks
     within a text are broken up. Null roles read "unknown" and null texts are
     empty. Repeated rows count once; different rows with the same number all
     stay, in order of role and text. Rows with a null conv_id belong to no
-    conversation and are left out.
+    conversation and are left out. ``part`` is 0, unless ``most_turns`` is given:
+    then a new part begins wherever the turn number reaches a multiple of it.
     """
     ensure_checkpoint_dir(turns.sparkSession)
     part = F.coalesce(F.floor(F.col("turn") / PART_TURNS), F.lit(-1)).alias("part")
@@ -59,4 +60,5 @@ def render(turns: DataFrame) -> DataFrame:
     line = F.concat(F.lit("<|im_start|>"), safe("role"), F.lit("\n"), safe("text"), F.lit("<|im_end|>\n"))
     kept = turns.join(maximal(turns), "conv_id", "left_semi")
     ordered = F.sort_array(F.collect_list(F.struct("turn", "role", "text", line.alias("line"))))
-    return kept.groupBy("conv_id", "part").agg(ordered.alias("turns")).select("conv_id", "part", F.size("turns").alias("n_turns"), F.array_join("turns.line", "").alias("text"))
+    shown = F.coalesce(F.floor(F.col("turn") / most_turns), F.lit(0)) if most_turns else F.lit(0)
+    return kept.withColumn("part", shown.cast("long")).groupBy("conv_id", "part").agg(ordered.alias("turns")).select("conv_id", "part", F.size("turns").alias("n_turns"), F.array_join("turns.line", "").alias("text"))

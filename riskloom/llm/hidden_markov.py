@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.chains import forward, posterior
-from riskloom.llm.words import hashed_words, mix_bits, portions
+from riskloom.llm.words import hash_bound, hashed_words, mix_bits, portions
 from riskloom.session import materialize, ship_library
 
 STATES = 6
@@ -139,11 +139,31 @@ def symbols_of(held: Held, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return places, np.where((places < 0) | (places >= EMITTED), EMITTED, places)
 
 
-def train(texts: DataFrame, held: Held, states: int, passes: int) -> Model:
+def frequent(counts: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Words and counts of the most frequent words, at most so many, by falling count.
+
+    Words are sorted into classes of similar counts, and only whole classes are
+    taken, so that no task or driver gets more words than asked for.
+    """
+    kind = F.floor(F.log2("n") * 64)
+    sizes, least = dict(counts.groupBy(kind.alias("kind")).count().collect()), 1 << 20
+    for k in sorted(sizes, reverse=True):
+        most -= sizes[k]
+        if most < 0:
+            break
+        least = k
+    found = counts.where(kind >= least).toArrow()
+    words, n = found["word"].to_numpy(), found["n"].to_numpy()
+    order = np.lexsort((words, -n))
+    return words[order].view(np.uint64), n[order]
+
+
+def train(texts: DataFrame, n_texts: int, held: Held, states: int, passes: int) -> Model:
     """Baum-Welch over all rows of ``texts``; each task sums up its expected counts."""
     start = F.pmod(F.xxhash64("text"), F.greatest(F.length("text") - GUESS_PASSAGE + 1, F.lit(1))) + 1
     few = texts.where("text is not null").select(F.substring("text", start.cast("int"), F.lit(GUESS_PASSAGE)).alias("text"), F.xxhash64("text").alias("order"))
-    model = guess([r.text.encode() for r in few.orderBy("order").limit(GUESS_ROWS).collect()] or [b""], held, states)
+    few = sorted(few.where(F.col("order") <= hash_bound(GUESS_ROWS, n_texts)).distinct().collect(), key=lambda r: (r.order, r.text))
+    model = guess([r.text.encode() for r in few[:GUESS_ROWS]] or [b""], held, states)
     names = [f"s{y}" for y in range(states)]
     for _ in range(passes):
         def run(batches: Iterator[pa.RecordBatch], model: Model = model) -> Iterator[pa.RecordBatch]:
@@ -176,10 +196,12 @@ def score(docs: DataFrame, held_out: Column, states: int = STATES, passes: int =
     training = docs.where("not held_out").select("text")
     counts = materialize(training.mapInArrow(count_words, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     tokens_seen, distinct = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    top = counts.orderBy(F.desc("n"), "word").limit(HELD).toArrow()
-    held = Held(top["word"].to_numpy().view(np.uint64), top["n"].to_numpy())
-    model = train(training, held, states, passes)
-    emitted = held.find(top["word"].to_numpy()[:EMITTED].view(np.uint64))
+    top, n = frequent(counts, HELD)
+    held = Held(top, n)
+    # Every text has one end.
+    n_texts = int(n[top == END].sum())
+    model = train(training, n_texts, held, states, passes)
+    emitted = held.find(top[:EMITTED])
     emitted = emitted[emitted >= 0]
     emitted = np.unique(emitted[emitted < EMITTED])
     other = np.log10(tokens_seen - held.counts[emitted].sum() + SMOOTH * (distinct - len(emitted) + 1))

@@ -16,11 +16,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.chains import posterior
-from riskloom.llm.words import Spans, blocks, mix_bits, portions, word_bounds
+from riskloom.llm.words import Spans, blocks, hash_bound, mix_bits, portions, word_bounds
 from riskloom.session import ship_library
 
 BUCKETS = 1 << 17
-#: Labelled documents to learn from, shared equally by the languages: of each, those with the smallest hashes of their ids.
+#: Labelled documents to learn from, shared equally by the languages: of each, those with the smallest hashes.
 TRAINING_ROWS = 4000
 #: Documents of each language, at least, if it has them.
 LEAST_ROWS = 20
@@ -128,20 +128,20 @@ def train(labelled: DataFrame) -> Model:
     """``labelled`` has doc_id, text and lang. A passage of each of a bounded number of rows of each language is collected."""
     rows = labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
     start = F.pmod(F.xxhash64("doc_id"), F.greatest(F.length("text") - PASSAGE + 1, F.lit(1))) + 1
-    rows = rows.select("lang", F.substring("text", start.cast("int"), F.lit(PASSAGE)).alias("text"), F.xxhash64("doc_id", "lang").alias("order"))
+    rows = rows.select("lang", F.substring("text", start.cast("int"), F.lit(PASSAGE)).alias("text"), F.xxhash64("doc_id", "lang", "text").alias("order"))
     sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
     if not sizes:
         return Model([UNKNOWN], np.zeros((BUCKETS, 1), np.float32), np.zeros((1, 1)))
     left = quotas(sizes)
-    # Hashes are spread evenly, so those up to this bound are enough rows, and few more.
-    bound = {lang: min(int(2**64 * min(1.0, (n + 6 * n**0.5 + 10) / sizes[lang])) - 2**63, 2**63 - 1) for lang, n in left.items()}
+    bound = {lang: hash_bound(n, sizes[lang]) for lang, n in left.items()}
     bounds = F.create_map(*[F.lit(x) for pair in bound.items() for x in pair])
     near, rows = rows.where(F.col("order") <= bounds[F.col("lang")]).distinct().collect(), []
     for r in sorted(near, key=lambda r: (r.order, r.text)):
         if left[r.lang]:
             left[r.lang] -= 1
             rows.append(r)
-    return fit([r.text.encode() for r in rows], [r.lang for r in rows])
+    # Many copies of one text can all have a hash beyond the bound.
+    return fit([r.text.encode() for r in rows], [r.lang for r in rows]) if rows else Model([UNKNOWN], np.zeros((BUCKETS, 1), np.float32), np.zeros((1, 1)))
 
 
 def identify(docs: DataFrame, learn_from: Column) -> DataFrame:

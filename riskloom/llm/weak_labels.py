@@ -8,14 +8,12 @@ learns from these labels to judge every text.
 
 from __future__ import annotations
 
-
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.words import hashed_words, mix_bits, portions
+from riskloom.llm.words import hash_bound, hashed_words, mix_bits, portions
 from riskloom.session import ensure_checkpoint_dir, ship_library
 
 BUCKETS = 1 << 16
@@ -130,7 +128,7 @@ def vote_column(text: str):
 def train(docs: DataFrame) -> np.ndarray:
     """The votes of all documents are counted; at most 3**7 patterns come to the driver."""
     voted = docs.select(vote_column("text").alias("votes"), F.xxhash64("text").alias("order"), F.col("text"))
-    counted = voted.groupBy("votes").count().collect()
+    counted = voted.groupBy("votes").agg(F.count("*").alias("count"), F.count_if(F.col("text") != "").alias("filled")).collect()
     if not counted:
         return np.zeros(BUCKETS + 2)
     codes = np.array([r["votes"] for r in counted])
@@ -138,9 +136,11 @@ def train(docs: DataFrame) -> np.ndarray:
     bad_codes = [int(c) for c in codes[good < 0.5]]
     start = F.pmod("order", F.greatest(F.length("text") - PASSAGE + 1, F.lit(1))) + 1
     passage = F.substring("text", start.cast("int"), F.lit(PASSAGE)).alias("text")
-    rows = []
-    for chosen in (F.col("votes").isin(bad_codes), ~F.col("votes").isin(bad_codes)):
-        rows += voted.where("text != ''").where(chosen).select("votes", "order", passage).orderBy("order").limit(TRAINING_ROWS // 2).collect()
+    # Hashes are spread evenly, so those up to a bound are enough rows, however many there are. Copies count once.
+    filled = [sum(r["filled"] for r in counted if (r["votes"] in bad_codes) == bad) for bad in (True, False)]
+    most = F.when(F.col("votes").isin(bad_codes), F.lit(hash_bound(TRAINING_ROWS // 2, filled[0]))).otherwise(F.lit(hash_bound(TRAINING_ROWS // 2, filled[1])))
+    near = sorted(voted.where("text != ''").where(F.col("order") <= most).select("votes", "order", passage).distinct().collect(), key=lambda r: (r.order, r.text))
+    rows = [r for bad in (True, False) for r in [r for r in near if (r.votes in bad_codes) == bad][: TRAINING_ROWS // 2]]
     if not rows:
         return np.zeros(BUCKETS + 2)
     posterior = dict(zip(codes.tolist(), good))

@@ -111,6 +111,12 @@ def run_hashes(found: np.ndarray, n: int) -> np.ndarray:
     return mix_bits(out[: max(len(found) - n + 1, 0)] * np.uint64(0xD6E8FEB86659FD93) + out[n - size :])
 
 
+def hash_bound(wanted: int, rows: int) -> int:
+    """About ``wanted`` of the rows, and hardly ever fewer, have a 64-bit hash up to this one."""
+    share = min(1.0, (wanted + 6 * wanted**0.5 + 10) / max(rows, 1))
+    return min(int(2**64 * share) - 2**63, 2**63 - 1)
+
+
 def portions(sizes: list[int], most: int = 4 * BLOCK_BYTES) -> Iterator[tuple[int, int]]:
     """Ranges of texts with at most ``most`` bytes together; a longer text stands alone."""
     start = total = 0

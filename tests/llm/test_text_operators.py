@@ -93,7 +93,7 @@ def test_near_copies(spark, rows, docs, empty):
 def test_small_blocks_find_the_same_links(spark):
     prints = spark.createDataFrame([(i ^ (i << 20),) for i in range(300)], "print long")
     groups = [{(min(r.a, r.b), max(r.a, r.b)) for r in near_copies.near_links(prints, 2, block).collect()} for block in (7, 8192)]
-    from riskloom.llm.components import components
+    from riskloom.operators.graph import components
     parts = [{tuple(r) for r in components(spark.createDataFrame(list(g), "a long, b long")).collect()} for g in groups]
     assert parts[0] == parts[1] and parts[0]
 
@@ -167,7 +167,8 @@ def test_chat(spark):
     assert {k[0] for k in found} == {3, 4, 6, 7}
     assert found[3, 0].text == "<|im_start|>user\na<|im_end|>\n<|im_start|>assistant\nb<|im_end|>\n<|im_start|>user\n<|im_end|>\n"
     assert found[4, 0].text.count("<|im_end|>") == 1
-    assert sum(r.n_turns for r in found.values() if r.conv_id == 7) == 600
+    assert found[7, 0].n_turns == 600
+    assert {r.part: r.n_turns for r in chat.render(table, 250).where("conv_id = 7").collect()} == {0: 250, 1: 250, 2: 100}
     assert chat.render(table.limit(0)).count() == 0
 
 
