@@ -62,16 +62,16 @@ def fragment_marks(owner: np.ndarray, each: np.ndarray, n: np.ndarray, percent:
 
     A mark is a hash of the fragment's place and n-grams, with their number, at most
     255, in its last 8 bits. The number of fragments follows from the size's power of
-    two; sets that may have partners in the next power are cut for that as well.
+    the root of two; sets that may have partners in the next power are cut for that as well.
     """
     largest = n * 100 // percent
     differing = most_differing(n + largest, percent)
-    power = np.floor(np.log2(np.maximum(n, 1))).astype(np.int64)
+    power = np.floor(2 * np.log2(np.maximum(n, 1))).astype(np.int64)
     numbers, marks = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
     for up in (0, 1):
         level = power + up
-        cut = (differing > 0) & ((up == 0) | (largest >= 1 << level))
-        fragments = most_differing((2 << (level + 1)) - 2, percent) + 2
+        cut = (differing > 0) & ((up == 0) | (largest >= 2 ** (level / 2)))
+        fragments = most_differing(2 * np.ceil(2 ** ((level + 1) / 2)).astype(np.int64) - 2, percent) + 2
         mine = cut[owner]
         who, what = owner[mine], each[mine]
         if not len(who):
@@ -235,7 +235,7 @@ def similar_groups(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = LE
     """Columns (doc_id, n_shingles, component_id), one row per row of ``docs``.
 
     Two documents are linked if their sets of n-grams have at least ``percent``
-    (over 50) percent of their union in common. Linked documents form a
+    (71 or more) percent of their union in common. Linked documents form a
     component, named by its smallest doc_id. Null and empty texts have no
     n-grams and are linked with nothing. Rows with a null doc_id take part and name
     no component that has other rows. Repeated rows give repeated rows. Sets and
