@@ -102,10 +102,12 @@ EXACT_CSV = {
 
 
 def write_exact_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> str:
-    """CSV with headings that ``read_exact_csv`` reads back unchanged. The text ``\\N`` itself would come back as null."""
-    df.write.options(**EXACT_CSV).option("maxRecordsPerFile", rows_per_file).csv(path)
+    """CSV with headings that ``read_exact_csv`` reads back unchanged. Text that begins with a backslash gets another one, so that none looks like a null."""
+    marked = {c: F.when(F.startswith(F.col(f"`{c}`"), F.lit("\\")), F.concat(F.lit("\\"), F.col(f"`{c}`"))).otherwise(F.col(f"`{c}`")) for c, kind in df.dtypes if kind == "string"}
+    df.withColumns(marked).write.options(**EXACT_CSV).option("maxRecordsPerFile", rows_per_file).csv(path)
     return path
 
 
 def read_exact_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).options(**EXACT_CSV).option("multiLine", True).csv(path)
+    df = spark.read.schema(schema).options(**EXACT_CSV).option("multiLine", True).csv(path)
+    return df.withColumns({c: F.when(F.startswith(F.col(f"`{c}`"), F.lit("\\")), F.substr(F.col(f"`{c}`"), F.lit(2))).otherwise(F.col(f"`{c}`")) for c, kind in df.dtypes if kind == "string"})

@@ -65,3 +65,12 @@ def test_geojson_regions_feed_location(spark, tmp_path):
     pts = spark.createDataFrame([("p", 5.0, 5.0), ("q", 1.0, 1.0), ("r", 20.5, 0.5)], "k string, longitude double, latitude double")
     found = {r["k"]: list(r["departments"]) for r in G.locate_points(pts, rings).collect()}
     assert found == {"p": ["BETA"], "q": ["ALFA", "BETA"], "r": ["BETA"]}
+
+
+def test_text_like_the_null_mark_reads_back(spark, tmp_path):
+    from riskloom.sources.tables import read_exact_csv, write_exact_csv
+
+    rows = spark.createDataFrame([(r"\N", 1.5), (None, None), ("", 0.1), ("\\", 2.0), (r"\\N", 3.0), (' a,"b"\nc ', 4.0)], "t string, x double")
+    write_exact_csv(rows, f"{tmp_path}/out")
+    back = read_exact_csv(spark, f"{tmp_path}/out", rows.schema)
+    assert sorted(back.collect(), key=str) == sorted(rows.collect(), key=str)
