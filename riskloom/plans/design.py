@@ -93,10 +93,7 @@ DETERMINISTIC_SAMPLE_SQL = S.with_base(
 def derived_of(spark: SparkSession, root: str, before: str | None = None) -> DataFrame:
     """Base rows with their role and derived inputs; only those dated earlier than ``before`` where it is given."""
     t = Tables(spark, root)
-    rows = split_of(spark, root)
-    if before:
-        rows = rows.where(F.col("event_date") < F.lit(before).cast("date"))
-    return FE.derive_inputs(rows, t("department_regions"))
+    return FE.derive_inputs(SP.chronological_split(base_of(spark, root, before)), t("department_regions"))
 
 
 def region_levels(spark: SparkSession, root: str) -> list[str]:

@@ -14,30 +14,36 @@ from riskloom.functions import text as T
 from riskloom.operators import cleaning as C
 from riskloom.operators import inventory as I
 from riskloom.plans import sql_text as S
-from riskloom.session import materialize, work_dir
+from riskloom.session import work_dir
 from riskloom.sources.tables import Tables, input_version, require_rows_in_range, write_parquet
 from riskloom.sources.tables import time_bounded_scan as bounded_scan
 
 
 BASE_TABLES = ("crash_reports", "crash_vehicles")
-_BASES: dict[tuple[str, str], DataFrame] = {}
+_BASES: dict[tuple, DataFrame] = {}
 
 
-def base_of(spark: SparkSession, root: str) -> DataFrame:
-    """The clean crash base of a folder, derived from its raw tables once per Spark context.
+def base_of(spark: SparkSession, root: str, before: str | None = None) -> DataFrame:
+    """The clean crash base of a folder, or its crashes dated earlier than ``before``, derived once per Spark context.
 
     It is derived again when a file of these tables has been added, removed or
     replaced since.
 
-    The first call writes the base to the shared work folder; later jobs in
-    the same context read that stored table, as downstream stages read a
-    written clean table, instead of re-parsing and deduplicating the raw
-    reports in every job.
+    The first call writes the base to the shared work folder, partitioned by
+    year; later jobs in the same context read that stored table, as downstream
+    stages read a written clean table, instead of re-parsing and deduplicating
+    the raw reports in every job. With ``before``, later crashes aren't stored.
     """
-    key = (spark.sparkContext.applicationId, input_version(spark, root, BASE_TABLES))
+    version = input_version(spark, root, BASE_TABLES)
+    whole, key = ((spark.sparkContext.applicationId, version, bound) for bound in (None, before))
+    earlier = F.col("event_date") < F.lit(before).cast("date") if before else F.lit(True)
+    if whole in _BASES:
+        return _BASES[whole].where(earlier) if before else _BASES[whole]
     if key not in _BASES:
         t = Tables(spark, root)
-        _BASES[key] = materialize(C.clean_crash_base(t("crash_reports"), t("crash_vehicles")), "clean_base")
+        rows = C.clean_crash_base(t("crash_reports"), t("crash_vehicles")).where(earlier)
+        stored = write_parquet(rows, work_dir(spark, "clean_base"), partition_by=["year"])
+        _BASES[key] = spark.read.schema(rows.schema).parquet(stored).select(*C.BASE_COLUMNS)
     return _BASES[key]
 
 
@@ -69,22 +75,24 @@ def clean_crash_base(spark: SparkSession, root: str, strict_sources: bool = Fals
     """The whole cleaning job.
 
     1. audit the source inventory (and stop on a non-ok file when strict);
-    2. build the base and write it partitioned by year;
+    2. build the base, stored partitioned by year, and copy it to ``out_dir`` if given;
     3. write the quarantined rows with their reasons and the audit counts.
-    Returns the written base, read back, so later stages start from storage.
+    Returns the stored base, so later stages start from storage.
     """
     t = Tables(spark, root)
     out = out_dir or work_dir(spark, "clean_crash_base")
     status = verify_source_inventory(spark, root, strict=strict_sources)
     write_parquet(status.coalesce(1), f"{out}/source_audit")
     reports = t("crash_reports")
-    write_parquet(base_of(spark, root), f"{out}/base", partition_by=["year"])
+    stored = base_of(spark, root)
+    if out_dir:
+        write_parquet(stored, f"{out}/base", partition_by=["year"])
+        stored = spark.read.schema(stored.schema).parquet(f"{out}/base").select(*C.BASE_COLUMNS)
     quarantine = C.quarantine_reports(reports)
     write_parquet(quarantine, f"{out}/quarantine")
-    stored = spark.read.parquet(f"{out}/base")
     summary = C.clean_audit_summary(reports, stored, spark.read.parquet(f"{out}/quarantine"))
     write_parquet(summary.coalesce(1), f"{out}/audit_summary")
-    return stored.select(*[F.col(c).cast("int").alias(c) if c == "year" else F.col(c) for c in C.BASE_COLUMNS])
+    return stored
 
 
 CLEAN_CRASH_BASE_SQL = S.with_base("SELECT * FROM clean_crash_base")
@@ -245,14 +253,11 @@ def time_bounded_scan_job(
 ) -> DataFrame:
     """Clean rows with lo <= event_date < hi and only the chosen columns; fails when empty.
 
-    The base is first written partitioned by year, so the date bounds prune
-    whole partitions and reach the Parquet reader as pushed filters.
+    The base is stored partitioned by year, so the date bounds prune whole
+    partitions and reach the Parquet reader as pushed filters.
     """
-    out = work_dir(spark, "time_bounded_scan")
-    write_parquet(base_of(spark, root), f"{out}/base", partition_by=["year"])
-    stored = spark.read.parquet(f"{out}/base")
     lo_year, hi_year = int(lo[:4]), int(hi[:4])
-    pruned = stored.where((F.col("year") >= lo_year) & (F.col("year") <= hi_year))
+    pruned = base_of(spark, root).where((F.col("year") >= lo_year) & (F.col("year") <= hi_year))
     scan = bounded_scan(pruned, "event_date", lo, hi, list(columns))
     return require_rows_in_range(scan, "event_date", lo, hi)
 

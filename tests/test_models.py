@@ -9,12 +9,14 @@ import sys
 
 import numpy as np
 import pytest
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from riskloom.operators import bundle as B
 from riskloom.operators import calibration as CAL
 from riskloom.operators import features as FE
 from riskloom.operators import network as N
+from riskloom.plans.models import fit_forest
 
 
 def test_isotonic_interpolates_and_clips(spark):
@@ -210,3 +212,14 @@ def test_folds_hold_both_labels_evenly(spark):
     rows = spark.createDataFrame([(f"{i:04d}", "network", 42, 0.5, int(i % 7 == 0)) for i in range(350)], "crash_code string, model string, seed int, score double, label int")
     sizes = {(r.fold, r.label): r["count"] for r in stratified_folds(rows).groupBy("fold", "label").count().collect()}
     assert sizes == {(f, y): (60, 10)[y] for f in range(5) for y in (0, 1)}
+
+
+def test_every_tree_of_the_forest_sees_balanced_classes(spark):
+    """One row in 20 is positive, yet both classes weigh nearly the same in each tree's bootstrap: its root has the impurity of two halves."""
+    rows = spark.range(8000).select(
+        (F.col("id") % 20 == 0).cast("int").alias("label"), array_to_vector(F.array(F.rand(1), F.rand(2))).alias("fv"))
+    forest = fit_forest(rows, trees=12, max_depth=2)
+    roots = [tree._call_java("rootNode").impurity() for tree in forest.trees]
+    # 400 positives: their share of a bootstrap's weight strays from a half by 2.5 % or so.
+    assert len(roots) == 12 and min(roots) > 0.49
+    assert len(set(roots)) > 1
