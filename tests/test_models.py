@@ -158,6 +158,14 @@ def test_bundle_round_trip_and_tampering(spark, tmp_path):
         B.load_bundle(spark, path)
 
 
+def test_table_digest_follows_rows_not_their_order(spark):
+    rows = [("a", 1), ("a", 1), ("b", None)]
+    digest = B._digest_table(spark.createDataFrame(rows, "k string, n int"))
+    assert digest == B._digest_table(spark.createDataFrame(rows[::-1], "k string, n int").repartition(3))
+    for other in (rows[1:], [*rows, ("a", 1)], [("a", 1), ("a", 2), ("b", None)], []):
+        assert digest != B._digest_table(spark.createDataFrame(other, "k string, n int"))
+
+
 def test_bundle_rejects_thresholds_outside_unit_interval(spark, tmp_path):
     freq = spark.createDataFrame([("X", 1.0)], "code string, share double")
     state = FE.FeatureState({}, {}, {}, {f: [] for f in FE.ONE_HOT_FIELDS}, freq)
