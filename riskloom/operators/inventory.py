@@ -2,15 +2,23 @@
 
 The inventory is a DataFrame of (path, listed, expected_*, observed_*). It can
 come from a stored table or be observed on executors with ``observe_files``,
-which lists a folder with Spark's ``binaryFile`` source and hashes each file
-where it is read, so no file passes through the driver.
+which lists folders and hashes files in tasks, so neither files nor their
+names pass through the driver.
 """
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Iterator
+from functools import reduce
+
+import pyarrow as pa
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.session import materialize, ship_library
+
 STATUS_ORDER = ["missing", "extra", "resized", "altered", "ok"]
 
 
@@ -35,47 +43,38 @@ def require_all_ok(status: DataFrame) -> None:
         raise RuntimeError(f"source inventory not clean: {listing}")
 
 
+def opened(root: str) -> tuple[pafs.FileSystem, str]:
+    """The file system of a folder (local, HDFS or an object store) and the folder's path in it."""
+    filesystem, inner = pafs.FileSystem.from_uri(root) if "://" in root else (pafs.LocalFileSystem(), root)
+    return filesystem, inner.rstrip("/")
+
+
 def list_files(spark: SparkSession, root: str) -> DataFrame:
-    """Every file under root as (uri, path relative to root, size), hidden and empty files included.
+    """Every file under root as (path relative to root, observed_bytes), hidden and empty files included.
 
     Spark's file sources skip names starting with "." or "_", which an audit
-    must not do, so the listing uses Arrow's file-system API (local, HDFS,
-    object stores). Only names and sizes reach the driver, never contents.
+    must not do, so tasks list the folders themselves: first root, then all
+    folders in it, and so on, one job for each level.
     """
-    from pyarrow import fs as pafs
-
-    filesystem, inner = pafs.FileSystem.from_uri(root if "://" in root else f"file://{root}")
-    base = inner.rstrip("/") + "/"
-    scheme = root.split("://", 1)[0] if "://" in root else "file"
-    rows = []
-    for info in filesystem.get_file_info(pafs.FileSelector(inner, recursive=True)):
-        if info.type != pafs.FileType.File:
-            continue
-        rel = info.path[len(base):] if info.path.startswith(base) else info.path
-        uri = f"{scheme}://{info.path}"
-        rows.append((uri, rel, int(info.size)))
-    return spark.createDataFrame(rows, "uri string, path string, observed_bytes long")
-
-
-def _hash_files(batches):
-    import hashlib
-
-    import pandas as pd
-    from pyarrow import fs as pafs
-
-    for pdf in batches:
-        digests = []
-        for uri in pdf["uri"]:
-            filesystem, inner = pafs.FileSystem.from_uri(uri)
-            h = hashlib.sha256()
-            with filesystem.open_input_stream(inner) as stream:
-                while True:
-                    chunk = stream.read(1 << 22)
-                    if not chunk:
-                        break
-                    h.update(chunk)
-            digests.append(h.hexdigest())
-        yield pd.DataFrame({"path": pdf["path"], "observed_bytes": pdf["observed_bytes"], "observed_sha256": digests})
+    ship_library(spark)
+
+    def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, inner = opened(root)
+        for batch in batches:
+            for folder in batch["path"].to_pylist():
+                found = filesystem.get_file_info(pafs.FileSelector(f"{inner}/{folder}"))
+                found = [f for f in found if f.type in (pafs.FileType.File, pafs.FileType.Directory)]
+                names = [f"{folder}/{f.base_name}".lstrip("/") for f in found]
+                yield pa.RecordBatch.from_arrays([pa.array(names, pa.string()), pa.array([f.size for f in found], pa.int64())], names=["path", "observed_bytes"])
+
+    folders, levels = spark.createDataFrame([("",)], "path string"), []
+    while not levels or not folders.isEmpty():
+        spread = folders.repartition(spark.sparkContext.defaultParallelism)
+        # Folders have no size.
+        found = materialize(spread.mapInArrow(entries, "path string, observed_bytes long"), "listed-files")
+        levels.append(found.where("observed_bytes is not null"))
+        folders = found.where("observed_bytes is null").select("path")
+    return reduce(DataFrame.union, levels)
 
 
 def observe_files(spark: SparkSession, root: str) -> DataFrame:
@@ -84,9 +83,21 @@ def observe_files(spark: SparkSession, root: str) -> DataFrame:
     Files are hashed on executors in 4 MiB chunks, one file at a time, so
     file size is not bounded by a task's memory.
     """
-    listing = list_files(spark, root)
-    spread = listing.repartition(spark.sparkContext.defaultParallelism)
-    return spread.mapInPandas(_hash_files, "path string, observed_bytes long, observed_sha256 string")
+
+    def digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        filesystem, inner = opened(root)
+        for batch in batches:
+            out = []
+            for path in batch["path"].to_pylist():
+                digest = hashlib.sha256()
+                with filesystem.open_input_stream(f"{inner}/{path}") as stream:
+                    while chunk := stream.read(1 << 22):
+                        digest.update(chunk)
+                out.append(digest.hexdigest())
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(out, pa.string())], names=["path", "observed_bytes", "observed_sha256"])
+
+    spread = list_files(spark, root).repartition(spark.sparkContext.defaultParallelism)
+    return spread.mapInArrow(digests, "path string, observed_bytes long, observed_sha256 string")
 
 
 def inventory_from_manifest(manifest: DataFrame, observed: DataFrame) -> DataFrame:

@@ -27,3 +27,19 @@ def test_statuses_and_hidden_files(spark, tmp_path):
                    "_lock.tmp": "extra", ".~b.xlsx": "extra"}
     digests = {r["path"]: r["observed_sha256"] for r in observed.collect()}
     assert digests["a.xlsx"] == sha["a.xlsx"] and digests["_lock.tmp"] == hashlib.sha256(b"").hexdigest()
+
+
+def test_folders_of_any_depth_and_odd_names(spark, tmp_path):
+    root = tmp_path / "all sources"
+    names = ["top.csv", "2024/a b#1%.csv", "2024/q1/.hidden/x", "2025/q1/_tmp/deep/er/y", "2025/empty"]
+    for name in names:
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(name.encode() if "empty" not in name else b"")
+    (root / "no files").mkdir()
+    got = {r["path"]: (r["observed_bytes"], r["observed_sha256"]) for r in I.observe_files(spark, f"{root}/").collect()}
+    data = {n: n.encode() if "empty" not in n else b"" for n in names}
+    assert got == {n: (len(d), hashlib.sha256(d).hexdigest()) for n, d in data.items()}
+
+
+def test_folder_without_files(spark, tmp_path):
+    assert I.observe_files(spark, str(tmp_path)).count() == 0
