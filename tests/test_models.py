@@ -203,6 +203,19 @@ def test_same_network_on_one_and_four_cores(tmp_path):
     assert out[0] == out[1] and "train_ap" in out[0]
 
 
+def test_more_rows_are_trained_in_more_parts(spark, monkeypatch):
+    """Parts don't grow with the rows, every part counts, and a trial learns the same alone and beside others."""
+    monkeypatch.setattr(N, "SHARD_ROWS", 50)
+    train = N.prepare_rows(_toy(spark, 600, 1).withColumn("weight", F.lit(1.0)), "crash_code")
+    assert train.rdd.getNumPartitions() == 12
+    trials = [N.Trial(str(seed), N.NetConfig(hidden=(8,), dropout=0.1, learning_rate=3e-2, batch_size=8), seed) for seed in (7, 8, 9)]
+    settings, valid = N.TrainSettings(max_epochs=6), _toy(spark, 300, 2)
+    together, history = N.train_trials(train, valid, trials, settings)
+    alone, _ = N.train_trials(train, valid, trials[1:2], settings)
+    assert all(np.array_equal(a, b) for a, b in zip(together["8"].weights, alone["8"].weights, strict=True))
+    assert max(h["valid_ap"] for h in history) > 0.8
+
+
 def test_average_precision_from_bins(spark):
     rng = np.random.default_rng(4)
     x = rng.normal(size=(500, 2))
