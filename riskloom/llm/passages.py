@@ -17,11 +17,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.words import hashed_words, portions, run_hashes, unused
-from riskloom.operators.joins import bounded_broadcast
+from riskloom.llm.words import hashed_words, read_portions, run_hashes, unused
+from riskloom.operators.joins import BROADCAST_ROW_LIMIT, bounded_broadcast
 from riskloom.session import ensure_checkpoint_dir, materialize, ship_library
 
 SEED_WORDS = 5
@@ -85,21 +85,22 @@ def seed_table(texts: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, keys = batch["text"].cast(pa.binary()).to_pylist(), batch["text_key"].to_numpy()
-            for a, b in portions([len(t or b"") for t in data]):
-                number, at, seed = seeds(data[a:b])
+            keys = batch["text_key"].to_numpy()
+            for a, data in read_portions(batch["text"]):
+                number, at, seed = seeds(data)
                 order = np.lexsort((at, seed, number))
                 again = order[1:][(seed[order[1:]] == seed[order[:-1]]) & (number[order[1:]] == number[order[:-1]])]
                 at[again] = -1 - at[again]
-                yield pa.RecordBatch.from_arrays([pa.array(seed.view(np.int64)), pa.array(keys[a:b][number]), pa.array(at.astype(np.int32))], names=["seed", "text_key", "at"])
+                yield pa.RecordBatch.from_arrays([pa.array(seed.view(np.int64)), pa.array(keys[a + number]), pa.array(at.astype(np.int32))], names=["seed", "text_key", "at"])
 
     return texts.mapInArrow(run, "seed long, text_key long, at int")
 
 
 def first_matches(found: DataFrame) -> DataFrame:
     """Columns (text_key, other_key, at, other_at): each seed with its place in the first text that has it."""
-    firsts = found.groupBy("seed").agg(F.min("text_key").alias("other_key"), F.max("text_key").alias("last"), F.expr("min_by(at, text_key) filter (where at >= 0)").alias("other_at"))
-    shared = found.join(firsts.where("other_key < last").drop("last"), "seed").where("text_key != other_key")
+    same = Window.partitionBy("seed")  # the seeds of all texts are many, so they are made and moved only once
+    first_place = F.min_by("at", F.when(F.col("at") >= 0, F.col("text_key")))
+    shared = found.select("*", F.min("text_key").over(same).alias("other_key"), first_place.over(same).alias("other_at")).where("text_key != other_key")
     return shared.select("text_key", "other_key", F.expr("if(at < 0, -1 - at, at)").alias("at"), "other_at")
 
 
@@ -327,19 +328,23 @@ def align(x: np.ndarray, y: np.ndarray, i: int, j: int, least_words: int = LEAST
 
 
 def word_table(texts: DataFrame, keys: DataFrame) -> DataFrame:
-    """Columns (key, words): 16-bit hashes of the words of the texts with these keys. Each text is split once."""
+    """Columns (key, words): 16-bit hashes of the words of the texts with these keys, at least. Each text is split once.
+
+    Where the keys are too many to be sent to all tasks, all texts get a row, as
+    moving texts to their keys costs more than their words do.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data = batch["text"].cast(pa.binary()).to_pylist()
-            for a, b in portions([len(t or b"") for t in data]):
-                number, found = hashed_words(data[a:b])
-                ends = np.append(0, np.cumsum(np.bincount(number, minlength=b - a))).astype(np.int32)
+            for a, data in read_portions(batch["text"]):
+                number, found = hashed_words(data)
+                ends = np.append(0, np.cumsum(np.bincount(number, minlength=len(data)))).astype(np.int32)
                 words = pa.ListArray.from_arrays(pa.array(ends), pa.array((found >> np.uint64(48)).astype(np.uint16).view(np.int16)))
-                yield pa.RecordBatch.from_arrays([batch["text_key"].slice(a, b - a), words], names=["key", "words"])
+                yield pa.RecordBatch.from_arrays([batch["text_key"].slice(a, len(data)), words], names=["key", "words"])
 
-    rows = texts.join(bounded_broadcast(keys), "text_key", "left_semi").select("text", "text_key")
-    return rows.mapInArrow(run, "key long, words array<short>")
+    few = keys.count() <= BROADCAST_ROW_LIMIT
+    rows = texts.join(F.broadcast(keys), "text_key", "left_semi") if few else texts
+    return rows.select("text", "text_key").mapInArrow(run, "key long, words array<short>")
 
 
 def shared_passages(docs: DataFrame, least_words: int = LEAST_WORDS, least_similarity: float = LEAST_SIMILARITY) -> DataFrame:

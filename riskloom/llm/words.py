@@ -9,6 +9,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -127,3 +129,10 @@ def portions(sizes: list[int], most: int = 4 * BLOCK_BYTES) -> Iterator[tuple[in
         total += n
     if start < len(sizes):
         yield start, len(sizes)
+
+
+def read_portions(texts: pa.Array, most: int = BLOCK_BYTES) -> Iterator[tuple[int, list[bytes | None]]]:
+    """First row and texts of each portion; only one portion at a time is copied out of the batch."""
+    data = texts.cast(pa.binary())
+    for a, b in portions(pc.fill_null(pc.binary_length(data), 0).to_pylist(), most):
+        yield a, data.slice(a, b - a).to_pylist()

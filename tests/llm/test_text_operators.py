@@ -258,6 +258,29 @@ def test_passages_of_common_lines(spark):
     assert [p for p in shared if p not in pairs] == []
 
 
+def test_seeds_are_made_once(spark):
+    made = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            made.add(batch.num_rows)
+            yield batch
+
+    found = spark.createDataFrame([(7, 1, 4), (7, 2, 5), (7, 2, -10), (8, 2, 6)], "seed long, text_key long, at int").mapInArrow(count, "seed long, text_key long, at int")
+    matches = passages.first_matches(found).collect()
+    assert sorted(tuple(r) for r in matches) == [(2, 1, 5, 4), (2, 1, 9, 4)]
+    assert made.value == 4
+
+
+def test_many_texts_are_not_moved_to_their_keys(spark, docs, monkeypatch):
+    few = {tuple(r) for r in passages.shared_passages(docs).collect()}
+    monkeypatch.setattr(passages, "BROADCAST_ROW_LIMIT", 1)
+    assert few and {tuple(r) for r in passages.shared_passages(docs).collect()} == few
+    texts = docs.select("text", F.xxhash64("text").alias("text_key"))
+    plan = passages.word_table(texts, texts.select("text_key").distinct())._jdf.queryExecution().toString()
+    assert "Exchange" not in plan
+
+
 @pytest.mark.parametrize("length", [1, 2, 7, 15])
 def test_repeated_phrase_is_one_chain(length):
     rng = random.Random(length)
