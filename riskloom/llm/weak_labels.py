@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.words import hash_bound, hashed_words, mix_bits, portions
+from riskloom.llm.words import hash_bound, hashed_words, mix_bits, portions, read_portions
 from riskloom.session import ensure_checkpoint_dir, ship_library
 
 BUCKETS = 1 << 16
@@ -116,13 +116,14 @@ def fit(texts: list[bytes], good: np.ndarray, steps: int = 150, rate: float = 1.
     return weights
 
 
-def vote_column(text: str):
-    def run(texts: pa.Array) -> pa.Array:
-        plain = [t or b"" for t in texts.cast(pa.binary()).to_pylist()]
-        found = [np.zeros((0, len(RULES)), np.int64)] + [votes(plain[a:b]) for a, b in portions([len(t) for t in plain])]
-        return pa.array(((np.concatenate(found) + 1) * 3 ** np.arange(len(RULES))).sum(axis=1))
+def vote_codes(texts: pa.Array) -> pa.Array:
+    """The votes on each text as one number, a digit from 0 to 2 for each rule."""
+    found = [np.zeros((0, len(RULES)), np.int64)] + [votes([t or b"" for t in part]) for _, part in read_portions(texts)]
+    return pa.array(((np.concatenate(found) + 1) * 3 ** np.arange(len(RULES))).sum(axis=1))
 
-    return F.arrow_udf(run, "long")(text)
+
+def vote_column(text: str):
+    return F.arrow_udf(vote_codes, "long")(text)
 
 
 def train(docs: DataFrame) -> np.ndarray:
@@ -154,7 +155,8 @@ def quality(docs: DataFrame) -> Column:
     weights = train(docs)
 
     def run(texts: pa.Array) -> pa.Array:
-        return pa.array(np.round(probability([t or b"" for t in texts.cast(pa.binary()).to_pylist()], weights), 6))
+        found = [np.zeros(0)] + [probability([t or b"" for t in part], weights) for _, part in read_portions(texts)]
+        return pa.array(np.round(np.concatenate(found), 6))
 
     return F.when(F.coalesce(F.trim("text"), F.lit("")) == "", 0.0).otherwise(F.arrow_udf(run, "double")("text"))
 

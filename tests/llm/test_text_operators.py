@@ -7,9 +7,11 @@ import math
 import random
 import re
 import time
+import tracemalloc
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -195,6 +197,16 @@ def test_switching_text_gets_both_languages():
     assert abs(shares[0, 0] - 0.5) < 0.1 and not shares[1].any()
 
 
+def test_votes_take_little_memory():
+    texts = pa.array([sentence(random.Random(i % 50), 300) for i in range(4000)])
+    tracemalloc.start()
+    codes = weak_labels.vote_codes(texts).to_pylist()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert codes[:50] == weak_labels.vote_codes(texts[:50]).to_pylist() == codes[-50:]
+    assert peak < 64 << 20
+
+
 def test_quality(spark, empty):
     rng = random.Random(4)
     texts = [sentence(rng, 80) if i % 6 else " ".join(w + "###" for w in sentence(rng, 80).split()) for i in range(120)]
