@@ -244,3 +244,10 @@ def test_every_tree_of_the_forest_sees_balanced_classes(spark):
     # 400 positives: their share of a bootstrap's weight strays from a half by 2.5 % or so.
     assert len(roots) == 12 and min(roots) > 0.49
     assert len(set(roots)) > 1
+
+
+def test_the_forest_keeps_the_node_of_each_row_between_passes(spark):
+    rows = spark.range(400).select((F.col("id") % 4 == 0).cast("int").alias("label"), array_to_vector(F.array(F.rand(1), F.rand(2))).alias("fv"))
+    forest = fit_forest(rows, trees=3, max_depth=12)
+    assert forest.getCacheNodeIds()
+    assert max(tree.depth for tree in forest.trees) > 2
